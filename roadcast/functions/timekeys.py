@@ -90,3 +90,8 @@ def text_hour(text: str | Column) -> Column:
 def with_weekday_hour(df, ts: str, prefix: str = "") -> "DataFrame":
     """Add ``dow`` and ``hour`` keys of the wall-clock timestamp column ``ts``."""
     return df.withColumn(prefix + "dow", iso_dow(ts)).withColumn(prefix + "hour", hour_of(ts))
+
+
+def minutes_between(earlier: str | Column, later: str | Column) -> Column:
+    """``later - earlier`` in minutes, as a fraction; zone-free for wall-clock timestamps."""
+    return F.timestamp_diff("MICROSECOND", col(earlier), col(later)) / F.lit(60_000_000.0)
