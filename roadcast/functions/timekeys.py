@@ -67,8 +67,18 @@ def date_of(ts: str | Column) -> Column:
 
 
 def hour_start(ts: str | Column) -> Column:
-    """The timestamp cut to the whole hour, still wall-clock."""
-    return F.date_trunc("hour", col(ts)).cast("timestamp_ntz")
+    """The timestamp cut to the whole hour, still wall-clock.
+
+    Built from its fields rather than with ``date_trunc``, which would pass through
+    the session time zone and move hours inside a daylight-saving gap.
+    """
+    t = col(ts)
+    return F.make_timestamp_ntz(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.lit(0), F.lit(0))
+
+
+def hours_since_epoch(ts: str | Column) -> Column:
+    """Whole hours from 1970-01-01 00:00 to ``ts``, counted on the wall clock."""
+    return F.timestamp_diff("HOUR", ntz("1970-01-01 00:00:00"), col(ts))
 
 
 def week_start(ts: str | Column) -> Column:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from roadcast.jobs.profile import REPORT_DIGITS, WEEKDAY_HOUR_PROFILE_SQL
 from roadcast.jobs.sqlparts import CURRENT_LINES_CTE, parse_time_sql, typed_incidents_sql, typed_readings_sql
+from roadcast.operators.aggregate import rounded
 from roadcast.plans import ingest as plan
 from roadcast.plans.profile import weekday_hour_profile
 from roadcast.sources import csv_objects, tables
@@ -82,7 +83,7 @@ WITH typed AS (
   SELECT DISTINCT object_name, delivered_at FROM csv_lines WHERE object_name LIKE 'conditions/%'
 )
 SELECT object_name, delivered_at, count(lag_hours) AS n_typed,
-       count(*) FILTER (WHERE lag_hours > 48) AS n_late, round(max(lag_hours), 6) AS max_lag_hours
+       count(*) FILTER (WHERE lag_hours > 48) AS n_late, CAST(round(CAST(max(lag_hours) AS DECIMAL(38, 10)), 6) AS DOUBLE) AS max_lag_hours
 FROM deliveries LEFT JOIN typed USING (object_name, delivered_at)
 GROUP BY 1, 2 ORDER BY 1, 2
 """
@@ -159,7 +160,7 @@ def late_delivery_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per readings delivery: typed lines, lines measured over two days before delivery,
     and the largest lag in hours."""
     out = plan.late_delivery_report(tables.csv_lines(spark, tables_dir))
-    return out.withColumn("max_lag_hours", F.round("max_lag_hours", REPORT_DIGITS))
+    return out.withColumn("max_lag_hours", rounded(F.col("max_lag_hours"), REPORT_DIGITS))
 
 
 def readings_merge_by_record(spark: SparkSession, tables_dir: str) -> DataFrame:

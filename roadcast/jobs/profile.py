@@ -17,8 +17,8 @@ WEEKDAY_HOUR_PROFILE_SQL = f"""
 WITH {PARSED_INCIDENTS_CTE.strip()},
 means AS (
   SELECT CAST(isodow(date_time) AS INT) AS dow, CAST(hour(date_time) AS INT) AS hour,
-         round(avg(road_surface_temperature), 6) AS avg_road_temp,
-         round(avg(air_temperature), 6) AS avg_air_temp
+         CAST(round(CAST(avg(road_surface_temperature) AS DECIMAL(38, 10)), 6) AS DOUBLE) AS avg_road_temp,
+         CAST(round(CAST(avg(air_temperature) AS DECIMAL(38, 10)), 6) AS DOUBLE) AS avg_air_temp
   FROM station_readings WHERE {IN_2017_SQL.format(c="date_time")}
   GROUP BY 1, 2
 ), counts AS (

@@ -18,10 +18,15 @@ def rounded(c: Column, digits: int | None) -> Column:
     """Round a floating result for reproducible output; ``None`` keeps it as computed.
 
     Floating-point sums depend on the order rows meet, which depends on
-    partitioning; rounding reported means to a fixed number of places keeps
-    results stable across cluster sizes.
+    partitioning. The value is first fixed to 10 decimal places, which removes
+    that last-bit noise, and then rounded half away from zero, so a mean that is
+    exactly halfway rounds the same way on any cluster. NaN and infinities pass
+    through unchanged.
     """
-    return c if digits is None else F.round(c, digits)
+    if digits is None:
+        return c
+    fixed = F.round(c.try_cast("decimal(38,10)"), digits).cast("double")
+    return F.when(F.isnan(c) | (F.abs(c) == float("inf")), c).otherwise(fixed)
 
 
 def weekday_buckets(df: DataFrame, ts: str) -> DataFrame:
