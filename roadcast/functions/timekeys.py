@@ -52,8 +52,9 @@ def iso_dow(ts: str | Column) -> Column:
 
 def weekday_name(dow: str | Column) -> Column:
     """Upper-case English name of an ISO weekday number."""
+    d = col(dow).cast("int")
     names = F.array(*[F.lit(n) for n in WEEKDAY_NAMES])
-    return F.element_at(names, col(dow).cast("int"))
+    return F.when(d.between(1, 7), F.element_at(names, d))
 
 
 def hour_of(ts: str | Column) -> Column:
@@ -105,3 +106,14 @@ def with_weekday_hour(df, ts: str, prefix: str = "") -> "DataFrame":
 def minutes_between(earlier: str | Column, later: str | Column) -> Column:
     """``later - earlier`` in minutes, as a fraction; zone-free for wall-clock timestamps."""
     return F.timestamp_diff("MICROSECOND", col(earlier), col(later)) / F.lit(60_000_000.0)
+
+
+def wall_to_instant(ts: str | Column) -> Column:
+    """A wall-clock ``TIMESTAMP_NTZ`` as the ``TIMESTAMP`` instant with the same UTC
+    reading, for APIs that need instants (event-time watermarks). Exact and zone-free."""
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", ntz("1970-01-01 00:00:00"), col(ts)))
+
+
+def instant_to_wall(ts: str | Column) -> Column:
+    """The inverse of ``wall_to_instant``."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(col(ts)), ntz("1970-01-01 00:00:00"))
