@@ -25,6 +25,17 @@ class HeaderMismatch(ValueError):
     """An object's first line is not the expected header."""
 
 
+class MalformedLines(ValueError):
+    """Strict scanning found lines that do not type."""
+
+
+def _raise_on_rejects(typed_lines: DataFrame, what: str) -> None:
+    bad = typed_lines.where(F.col("reject").isNotNull()).groupBy("reject").count().collect()
+    if bad:
+        detail = ", ".join(f"{r['count']} {r['reject']}" for r in bad)
+        raise MalformedLines(f"{what} lines that do not type: {detail}")
+
+
 def objects_under(lines: DataFrame, prefix: str) -> DataFrame:
     """Lines of objects whose name starts with ``prefix``."""
     return lines.where(F.col("object_name").startswith(prefix))
@@ -72,22 +83,32 @@ def typed_incidents_lines(lines: DataFrame) -> DataFrame:
         "object_name", "delivered_at", "line_no", "line", "typed.*")
 
 
-def scan_readings(lines: DataFrame, check_header: bool = True, keep_source: bool = False) -> DataFrame:
-    """Typed readings from the latest delivery of each readings object; bad lines give no row."""
+def scan_readings(lines: DataFrame, check_header: bool = True, keep_source: bool = False,
+                  strict: bool = False) -> DataFrame:
+    """Typed readings from the latest delivery of each readings object; bad lines give no
+    row, or raise ``MalformedLines`` when ``strict``."""
     current = latest_deliveries(objects_under(lines, READINGS_PREFIX))
     if check_header:
         check_headers(current, READINGS_CSV_HEADER)
-    typed = typed_readings_lines(current).where(F.col("reject").isNull())
+    typed = typed_readings_lines(current)
+    if strict:
+        _raise_on_rejects(typed, "readings")
+    typed = typed.where(F.col("reject").isNull())
     extra = ["object_name", "delivered_at", "line_no"] if keep_source else []
     return typed.select(*extra, *READINGS_COLUMNS)
 
 
-def scan_incidents(lines: DataFrame, check_header: bool = True, keep_source: bool = False) -> DataFrame:
-    """Typed incidents from the latest delivery of each incident object; bad lines give no row."""
+def scan_incidents(lines: DataFrame, check_header: bool = True, keep_source: bool = False,
+                   strict: bool = False) -> DataFrame:
+    """Typed incidents from the latest delivery of each incident object; bad lines give no
+    row, or raise ``MalformedLines`` when ``strict``."""
     current = latest_deliveries(objects_under(lines, INCIDENTS_PREFIX))
     if check_header:
         check_headers(current, INCIDENTS_CSV_HEADER)
-    typed = typed_incidents_lines(current).where(F.col("reject").isNull())
+    typed = typed_incidents_lines(current)
+    if strict:
+        _raise_on_rejects(typed, "incidents")
+    typed = typed.where(F.col("reject").isNull())
     extra = ["object_name", "delivered_at", "line_no"] if keep_source else []
     return typed.select(*extra, *INCIDENTS_COLUMNS)
 
