@@ -59,6 +59,25 @@ FROM r FULL JOIN i USING (dow) ORDER BY dow
 """
 
 
+DEDUPLICATED_WEEKDAY_HOUR_PROFILE_SQL = f"""
+WITH {PARSED_INCIDENTS_CTE.strip()},
+r AS (SELECT DISTINCT * FROM station_readings WHERE {IN_2017_SQL.format(c="date_time")}),
+means AS (
+  SELECT CAST(isodow(date_time) AS INT) AS dow, CAST(hour(date_time) AS INT) AS hour,
+         CAST(round(CAST(avg(road_surface_temperature) AS DECIMAL(38, 10)), 6) AS DOUBLE) AS avg_road_temp,
+         CAST(round(CAST(avg(air_temperature) AS DECIMAL(38, 10)), 6) AS DOUBLE) AS avg_air_temp
+  FROM r GROUP BY 1, 2
+), events AS (
+  SELECT CAST(isodow(event_time) AS INT) AS dow, CAST(hour(event_time) AS INT) AS hour,
+         count(DISTINCT event_id) AS n_events
+  FROM parsed_incidents WHERE event_time IS NOT NULL GROUP BY 1, 2
+)
+SELECT dow, {WEEKDAY_NAME_SQL.format(dow="dow")} AS weekday, hour, avg_road_temp, avg_air_temp, n_events
+FROM means FULL JOIN events USING (dow, hour)
+ORDER BY dow, hour
+"""
+
+
 def weekday_hour_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean road and air temperature of 2017 readings and incident counts of every year,
     per ISO weekday and hour, written as a table."""
@@ -94,6 +113,13 @@ def strict_weekday_hour_report(spark: SparkSession, tables_dir: str) -> DataFram
     return publish(profile, "strict_weekday_hour_report", order_by=["dow", "hour"])
 
 
+def deduplicated_weekday_hour_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2017 weekday-hour profile over distinct reading rows, counting each incident
+    number once per slot."""
+    return plan.deduplicated_weekday_hour_profile(tables.readings(spark, tables_dir),
+                                                  tables.incidents(spark, tables_dir), digits=REPORT_DIGITS)
+
+
 def weekday_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counted 2017 readings and parsed incidents per weekday, never paired."""
     return plan.weekday_coverage(tables.readings(spark, tables_dir),

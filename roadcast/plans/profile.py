@@ -130,3 +130,21 @@ def weekday_coverage(readings: DataFrame, incidents: DataFrame, start: str = ANA
     return joined.select("dow", weekday_name("dow").alias("weekday"),
                          F.coalesce("n_readings", F.lit(0)).alias("n_readings"),
                          F.coalesce("n_incidents", F.lit(0)).alias("n_incidents")).orderBy("dow")
+
+
+def deduplicated_weekday_hour_profile(readings: DataFrame, incidents: DataFrame, start: str = ANALYSIS_START,
+                                      end: str = ANALYSIS_END, digits: int | None = None) -> DataFrame:
+    """The profile with repeats removed: ``dow, weekday, hour, avg_road_temp, avg_air_temp, n_events``.
+
+    Means are over distinct reading rows (all six columns, nulls equal) in range;
+    ``n_events`` counts distinct incident numbers per slot. Both de-duplications are
+    grouped aggregates on full rows or (slot, event) pairs, which spread a hot
+    station or a much-repeated incident over many tasks.
+    """
+    in_range_rows = filter_time_range(readings, "date_time", start, end).select(
+        "station_name", "station_location", "date_time", "record_id", *MEASURES).distinct()
+    means = hourly_means(in_range_rows, "date_time", MEASURES, digits)
+    events = (parsed_incidents(incidents, ("event_id",))
+              .select(iso_dow("event_time").alias("dow"), hour_of("event_time").alias("hour"), "event_id")
+              .distinct().groupBy("dow", "hour").agg(F.count(F.lit(1)).alias("n_events")))
+    return align_profiles(means, events).orderBy("dow", "hour")
