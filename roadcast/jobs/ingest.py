@@ -130,30 +130,45 @@ def delivery_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return plan.delivery_manifest(tables.csv_lines(spark, tables_dir))
 
 
-def _ingest_with_quarantine(job: str, typed: DataFrame, quarantine: DataFrame,
-                            content: DataFrame) -> DataFrame:
-    folder = new_run_folder(typed.sparkSession, job)
-    typed_t = write_table(typed, folder + "/typed")
-    quarantine_t = write_table(quarantine, folder + "/quarantine")
-    n_in, n_typed, n_quarantined = content.count(), typed_t.count(), quarantine_t.count()
-    if n_in != n_typed + n_quarantined:
-        raise LinesLost(f"{n_in} lines in, {n_typed} typed and {n_quarantined} quarantined")
-    return quarantine_t
+def _ingest_with_quarantine(job: str, content: DataFrame, typed_cols: list[str],
+                            reason: str = "reason") -> DataFrame:
+    """Write typed lines and quarantined lines in one pass over the input.
+
+    Every content line is written once, into ``status=typed`` or ``status=quarantine``
+    of one staging table; the typed table and the quarantine are its two partitions,
+    so no line can be in both or in neither. Their counts are then checked against
+    the number of content lines.
+    """
+    spark = content.sparkSession
+    folder = new_run_folder(spark, job)
+    status = F.when(F.col(reason).isNull(), F.lit("typed")).otherwise(F.lit("quarantine"))
+    staged = write_table(content.withColumn("status", status), folder + "/lines", partition_by=["status"])
+    typed = staged.where(F.col("status") == "typed").select(*typed_cols)
+    quarantine = staged.where(F.col("status") == "quarantine").select(
+        "object_name", "line_no", "line", F.col(reason).alias("reason"))
+    per_status = {r.status: r["count"] for r in staged.groupBy("status").count().collect()}
+    n_in = content.count()
+    if n_in != sum(per_status.values()):
+        raise LinesLost(f"{n_in} lines in, {per_status} written")
+    return quarantine
 
 
 def readings_ingest_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ingest current readings objects: write the typed table and the quarantine of
     untypeable lines with their reason, check no line was lost, return the quarantine."""
-    typed, quarantine, content = plan.readings_typed_and_quarantine(tables.csv_lines(spark, tables_dir))
-    return _ingest_with_quarantine("readings_ingest", typed, quarantine, content)
+    _, _, content = plan.readings_typed_and_quarantine(tables.csv_lines(spark, tables_dir))
+    return _ingest_with_quarantine("readings_ingest", content,
+                                   ["object_name", "line_no", *csv_objects.READINGS_COLUMNS], reason="reject")
 
 
 def incidents_ingest_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ingest current incident objects: write the typed table with parsed times and the
     quarantine (field_count, bad_value, bad_time), check no line was lost, return the
     quarantine."""
-    typed, quarantine, content = plan.incidents_typed_and_quarantine(tables.csv_lines(spark, tables_dir))
-    return _ingest_with_quarantine("incidents_ingest", typed, quarantine, content)
+    _, _, content = plan.incidents_typed_and_quarantine(tables.csv_lines(spark, tables_dir))
+    return _ingest_with_quarantine("incidents_ingest", content,
+                                   ["object_name", "line_no", "EventId", "Date", "event_time", "Longitude",
+                                    "Latitude"])
 
 
 def late_delivery_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,6 +8,10 @@ from pyspark.sql import DataFrame, functions as F
 from roadcast.functions.names import station_key
 from roadcast.functions.timekeys import hour_of, iso_dow, parse_incident_time, text_hour
 from roadcast.operators.aggregate import rounded
+from roadcast.operators.sizing import broadcast_if_small
+
+# Largest slot-statistics table broadcast to every task.
+MAX_SLOTS = 2_000_000
 
 READING_COLUMNS = ["station_name", "station_location", "date_time", "record_id",
                    "road_surface_temperature", "air_temperature"]
@@ -90,13 +94,15 @@ def reading_quality_summary(readings: DataFrame, low: float = -60.0, high: float
                       "n_implausible").orderBy("station_key")
 
 
-def temperature_anomalies(readings: DataFrame, threshold: float = 4.0, digits: int | None = None) -> DataFrame:
+def temperature_anomalies(readings: DataFrame, threshold: float = 4.0, digits: int | None = None,
+                          materialize: bool = True) -> DataFrame:
     """Readings more than ``threshold`` population standard deviations from their
     station's mean for that ISO weekday and hour.
 
     Slot statistics are a grouped aggregate (one row per station key, weekday and
-    hour, a table bounded by the station count) joined back to the readings; the
-    join goes broadcast when the statistics are small, so a hot station is never
+    hour, a table bounded by the station count) joined back to the readings. The
+    slot table is checkpointed and broadcast when it has at most ``MAX_SLOTS`` rows,
+    so the readings are read twice but never shuffled, and a hot station is never
     gathered into one partition.
     """
     r = (readings.where(F.col("date_time").isNotNull() & F.col("road_surface_temperature").isNotNull())
@@ -106,6 +112,10 @@ def temperature_anomalies(readings: DataFrame, threshold: float = 4.0, digits: i
     stats = r.groupBy("station_key", "dow", "hour").agg(
         F.avg("road_surface_temperature").alias("slot_mean"),
         F.stddev_pop("road_surface_temperature").alias("slot_std"))
+    if materialize:
+        # One pass computes the slot table; once written, its size is known and it is
+        # broadcast, so the readings are never shuffled for the join.
+        stats = broadcast_if_small(stats.checkpoint(eager=True), MAX_SLOTS)
     joined = r.join(stats, ["station_key", "dow", "hour"])
     dev = F.col("road_surface_temperature") - F.col("slot_mean")
     flagged = joined.where((F.col("slot_std") > 0) & (F.abs(dev) > threshold * F.col("slot_std")))
