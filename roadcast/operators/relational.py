@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadcast.functions.timekeys import ANALYSIS_END, ANALYSIS_START, in_range
 
-# The readings query of the original job: every reading of the analysis year,
+# The analysis-year readings query: every reading of the analysis year,
 # both bounds included, over a relation named Roads.
 ANALYSIS_YEAR_SQL = (
     "SELECT * FROM Roads WHERE DateTime BETWEEN "
