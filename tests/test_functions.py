@@ -105,3 +105,25 @@ def test_readings_line_typing(spark, line, reject, fields):
 def test_incident_line_typing(spark, line, reject):
     row = spark.createDataFrame([(line,)], "line string").select(incidents_fields("line").alias("t")).first().t
     assert row.reject == reject
+
+
+def test_radius_search_grid_equals_array(spark, sf01):
+    from roadcast.operators.stations import stations_within
+    from roadcast.sources import tables
+    inc = tables.incidents(spark, sf01).select("event_id", "latitude", "longitude")
+    st = tables.stations(spark, sf01)
+    for radius in (0.5, 1.0, 3.0):
+        cols = ["event_id", "latitude", "longitude", "station_id"]
+        a = sorted(map(tuple, stations_within(inc, st, radius, method="array").select(*cols).collect()), key=repr)
+        g = sorted(map(tuple, stations_within(inc, st, radius, method="grid").select(*cols).collect()), key=repr)
+        assert a == g and len(a) > 0
+
+
+def test_radius_grid_wraps_and_reaches_poles(spark):
+    from roadcast.operators.stations import stations_within
+    # Made-up points either side of the antimeridian and next to the north pole.
+    st = spark.createDataFrame([(1, 0.0, 179.999), (2, 89.9995, 10.0)], "station_id long, latitude double, longitude double")
+    pts = spark.createDataFrame([("a", 0.0, -179.999), ("b", 89.9999, -170.0), ("c", 10.0, 10.0)],
+                                "event_id string, latitude double, longitude double")
+    got = sorted((r.event_id, r.station_id) for r in stations_within(pts, st, 1.0, method="grid").collect())
+    assert got == [("a", 1), ("b", 2)]
