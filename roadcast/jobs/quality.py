@@ -56,9 +56,12 @@ WITH d AS (
   FROM station_readings
   GROUP BY station_name, station_location, date_time, record_id, road_surface_temperature, air_temperature
 ), s AS (
-  SELECT station_key, sum(n_copies) AS n_rows, sum(n_copies) FILTER (WHERE nt) AS n_null_time,
-         sum(n_copies) FILTER (WHERE nr) AS n_null_road, sum(n_copies) FILTER (WHERE na) AS n_null_air,
-         sum(n_copies) - count(*) AS n_repeat_rows, sum(n_copies) FILTER (WHERE bad) AS n_implausible
+  SELECT station_key, CAST(sum(n_copies) AS BIGINT) AS n_rows,
+         CAST(sum(n_copies) FILTER (WHERE nt) AS BIGINT) AS n_null_time,
+         CAST(sum(n_copies) FILTER (WHERE nr) AS BIGINT) AS n_null_road,
+         CAST(sum(n_copies) FILTER (WHERE na) AS BIGINT) AS n_null_air,
+         CAST(sum(n_copies) - count(*) AS BIGINT) AS n_repeat_rows,
+         CAST(sum(n_copies) FILTER (WHERE bad) AS BIGINT) AS n_implausible
   FROM d GROUP BY 1
 ), c AS (
   SELECT station_key, count(*) AS n_conflicting_ids
