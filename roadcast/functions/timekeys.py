@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 # The analysis year, both ends included; 23:59:59.5 on the last day is outside.
 ANALYSIS_START = "2017-01-01 00:00:00"
@@ -98,7 +98,7 @@ def text_hour(text: str | Column) -> Column:
     return F.when(digits != "", digits.try_cast("int"))
 
 
-def with_weekday_hour(df, ts: str, prefix: str = "") -> "DataFrame":
+def with_weekday_hour(df: DataFrame, ts: str, prefix: str = "") -> DataFrame:
     """Add ``dow`` and ``hour`` keys of the wall-clock timestamp column ``ts``."""
     return df.withColumn(prefix + "dow", iso_dow(ts)).withColumn(prefix + "hour", hour_of(ts))
 

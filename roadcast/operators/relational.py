@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
 from roadcast.functions.timekeys import ANALYSIS_END, ANALYSIS_START, in_range
@@ -26,8 +24,7 @@ def query(spark: SparkSession, sql: str, args: dict | None = None, **tables: Dat
         df.createOrReplaceTempView(name)
     try:
         result = spark.sql(sql, args=args or {})
-        result = result.select("*")  # analysed now, before the views go away
-        result.schema  # force analysis while the views exist
+        _ = result.schema  # analyse now, while the views exist
     finally:
         for name in tables:
             spark.catalog.dropTempView(name)
@@ -46,7 +43,3 @@ def filter_time_range(df: DataFrame, ts: str, start: str = ANALYSIS_START,
 def project_measures(df: DataFrame, ts: str, measures: list[str] | tuple[str, ...] = ()) -> DataFrame:
     """Narrow a table to its time column and the measures used downstream."""
     return df.select(ts, *measures)
-
-
-def unique_view_name(prefix: str) -> str:
-    return f"{prefix}_{uuid.uuid4().hex[:12]}"
