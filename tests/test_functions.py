@@ -127,3 +127,30 @@ def test_radius_grid_wraps_and_reaches_poles(spark):
                                 "event_id string, latitude double, longitude double")
     got = sorted((r.event_id, r.station_id) for r in stations_within(pts, st, 1.0, method="grid").collect())
     assert got == [("a", 1), ("b", 2)]
+
+
+def test_nearest_station_grid_equals_array(spark, sf01):
+    from roadcast.operators.stations import nearest_station
+    from roadcast.sources import tables
+    inc = tables.incidents(spark, sf01).select("event_id", "latitude", "longitude")
+    st = tables.stations(spark, sf01)
+    cols = ["event_id", "latitude", "longitude", "station_id"]
+    a = sorted(map(tuple, nearest_station(inc, st, method="array").select(*cols).collect()), key=repr)
+    g = sorted(map(tuple, nearest_station(inc, st, method="grid").select(*cols).collect()), key=repr)
+    assert a == g
+
+
+def test_nearest_station_grid_on_many_stations(spark):
+    import random
+    from roadcast.operators.stations import nearest_station
+    rnd = random.Random(3)
+    # Made-up stations spread over the globe and points near and far from them.
+    st = spark.createDataFrame([(i, rnd.uniform(-80, 80), rnd.uniform(-180, 180)) for i in range(400)],
+                               "station_id long, latitude double, longitude double")
+    pts = spark.createDataFrame([(f"p{i}", rnd.uniform(-89, 89), rnd.uniform(-180, 180)) for i in range(300)]
+                                + [("null", None, 1.0), ("pole", 90.0, 0.0)],
+                                "event_id string, latitude double, longitude double")
+    cols = ["event_id", "station_id"]
+    a = sorted(map(tuple, nearest_station(pts, st, method="array").select(*cols).collect()), key=repr)
+    g = sorted(map(tuple, nearest_station(pts, st).select(*cols).collect()), key=repr)
+    assert a == g and len(g) == 302
