@@ -56,6 +56,21 @@ def content_lines(lines: DataFrame) -> DataFrame:
     return lines.where((F.col("line_no") > 1) & (F.col("line") != ""))
 
 
+def checked_content_lines(lines: DataFrame, header: str) -> DataFrame:
+    """Content lines (no header, no blank line), failing the query if any object's
+    line 1 is not ``header``.
+
+    The check runs in the same pass as the scan: one CASE expression raises on a bad
+    header and otherwise keeps content lines. Being a single expression, it cannot be
+    split or pushed below the check by the optimizer.
+    """
+    bad_header = (F.col("line_no") == 1) & (F.col("line") != header)
+    message = F.concat(F.lit("unexpected header in "), F.col("object_name"), F.lit(f"; expected {header!r}"))
+    keep = (F.when(bad_header, F.raise_error(message))
+            .otherwise((F.col("line_no") > 1) & (F.col("line") != "")))
+    return lines.where(keep)
+
+
 def check_headers(lines: DataFrame, header: str) -> None:
     """Raise ``HeaderMismatch`` if any object's line 1 differs from ``header``.
 
@@ -88,9 +103,9 @@ def scan_readings(lines: DataFrame, check_header: bool = True, keep_source: bool
     """Typed readings from the latest delivery of each readings object; bad lines give no
     row, or raise ``MalformedLines`` when ``strict``."""
     current = latest_deliveries(objects_under(lines, READINGS_PREFIX))
-    if check_header:
-        check_headers(current, READINGS_CSV_HEADER)
-    typed = typed_readings_lines(current)
+    body = checked_content_lines(current, READINGS_CSV_HEADER) if check_header else content_lines(current)
+    typed = body.withColumn("typed", readings_fields("line")).select(
+        "object_name", "delivered_at", "line_no", "line", "typed.*")
     if strict:
         _raise_on_rejects(typed, "readings")
     typed = typed.where(F.col("reject").isNull())
@@ -103,9 +118,9 @@ def scan_incidents(lines: DataFrame, check_header: bool = True, keep_source: boo
     """Typed incidents from the latest delivery of each incident object; bad lines give no
     row, or raise ``MalformedLines`` when ``strict``."""
     current = latest_deliveries(objects_under(lines, INCIDENTS_PREFIX))
-    if check_header:
-        check_headers(current, INCIDENTS_CSV_HEADER)
-    typed = typed_incidents_lines(current)
+    body = checked_content_lines(current, INCIDENTS_CSV_HEADER) if check_header else content_lines(current)
+    typed = body.withColumn("typed", incidents_fields("line")).select(
+        "object_name", "delivered_at", "line_no", "line", "typed.*")
     if strict:
         _raise_on_rejects(typed, "incidents")
     typed = typed.where(F.col("reject").isNull())

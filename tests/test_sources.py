@@ -73,3 +73,17 @@ def test_publish_writes_new_folders_only(spark):
     second = publish(df, "test_publish")
     assert sorted(r.id for r in first.collect()) == [0, 1, 2] == sorted(r.id for r in second.collect())
     assert shared_folder(spark)
+
+
+def test_bad_header_in_lines_fails_the_scan(spark):
+    import datetime as dt
+
+    from roadcast.schemas import CSV_LINES_SCHEMA
+    from roadcast.sources.csv_objects import scan_readings
+    when = dt.datetime(2018, 1, 1)
+    # Made-up object whose first line is not the readings header.
+    lines = spark.createDataFrame([("conditions/x.csv", when, 1, "Name,Where,When,Id,Road,Air"),
+                                   ("conditions/x.csv", when, 2, READINGS_LINES[1])], CSV_LINES_SCHEMA)
+    with pytest.raises(Exception, match="unexpected header"):
+        scan_readings(lines).collect()
+    assert scan_readings(lines, check_header=False).count() == 1
