@@ -93,7 +93,7 @@ SELECT RecordId, StationName, StationLocation, DateTime, RoadSurfaceTemperature,
        object_name, delivered_at
 FROM ({typed_readings_sql("csv_lines")})
 WHERE reject IS NULL AND RecordId IS NOT NULL
-QUALIFY row_number() OVER (PARTITION BY RecordId ORDER BY delivered_at DESC, line_no DESC) = 1
+QUALIFY row_number() OVER (PARTITION BY RecordId ORDER BY delivered_at DESC, line_no DESC, object_name DESC) = 1
 """
 
 

@@ -107,10 +107,11 @@ def readings_by_record(lines: DataFrame) -> DataFrame:
 def merge_readings_by_record(target: DataFrame | None, lines: DataFrame) -> DataFrame:
     """Upsert all readings deliveries into ``target`` (or an empty table) by RecordId.
 
-    The newest delivery wins; within a delivery the highest line number wins.
+    The newest delivery wins; within a delivery the highest line number wins; an exact
+    tie between two objects delivered at the same time goes to the greater object name.
     """
     updates = readings_by_record(lines)
     if target is None:
         target = updates.limit(0)
-    merged = upsert_latest(target, updates, "RecordId", ["delivered_at", "line_no"])
+    merged = upsert_latest(target, updates, "RecordId", ["delivered_at", "line_no", "object_name"])
     return merged
