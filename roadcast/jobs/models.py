@@ -8,13 +8,14 @@ from roadcast.jobs.profile import REPORT_DIGITS
 from roadcast.operators.aggregate import rounded
 from roadcast.plans import models as plan
 from roadcast.sources import tables
+from roadcast.storage import checkpoint
 
 
 def incident_count_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train a Poisson model of incidents per hour on weekday, hour and both network
     mean temperatures, and score every hour with both temperatures."""
-    hourly = plan.hourly_training_table(tables.readings(spark, tables_dir),
-                                        tables.incidents(spark, tables_dir)).checkpoint()
+    hourly = checkpoint(plan.hourly_training_table(tables.readings(spark, tables_dir),
+                                                   tables.incidents(spark, tables_dir)))
     _, scored = plan.train_and_score(hourly)
     return scored.select("hour_start", "dow", "hour",
                          rounded(F.col("avg_road_temp"), REPORT_DIGITS).alias("avg_road_temp"),

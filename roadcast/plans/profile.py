@@ -15,6 +15,7 @@ from roadcast.functions.timekeys import (
 )
 from roadcast.operators.aggregate import align_profiles, hourly_counts, hourly_means, rounded
 from roadcast.operators.relational import filter_time_range
+from roadcast.storage import checkpoint
 
 MEASURES = {"road_surface_temperature": "avg_road_temp", "air_temperature": "avg_air_temp"}
 
@@ -69,17 +70,15 @@ def strict_weekday_hour_profile(readings: DataFrame, incidents: DataFrame,
     are checkpointed, validated, and then aligned into the profile.
     """
     r = counted_readings(readings, start, end)
-    reading_cells = (r.select(iso_dow("date_time").alias("dow"), hour_of("date_time").alias("hour"),
-                              *MEASURES)
-                     .groupBy("dow", "hour")
-                     .agg(*[rounded(F.avg(m), digits).alias(n) for m, n in MEASURES.items()],
-                          F.count_if(F.col("road_surface_temperature").isNull()
-                                     | F.col("air_temperature").isNull()).alias("n_missing"))
-                     .checkpoint())
+    reading_cells = checkpoint(
+        r.select(iso_dow("date_time").alias("dow"), hour_of("date_time").alias("hour"), *MEASURES)
+        .groupBy("dow", "hour")
+        .agg(*[rounded(F.avg(m), digits).alias(n) for m, n in MEASURES.items()],
+             F.count_if(F.col("road_surface_temperature").isNull()
+                        | F.col("air_temperature").isNull()).alias("n_missing")))
     t = parse_incident_time("event_date")
-    incident_cells = (incidents.select(iso_dow(t).alias("dow"), hour_of(t).alias("hour"))
-                      .groupBy("dow", "hour").agg(F.count(F.lit(1)).alias("incident_count"))
-                      .checkpoint())
+    incident_cells = checkpoint(incidents.select(iso_dow(t).alias("dow"), hour_of(t).alias("hour"))
+                                .groupBy("dow", "hour").agg(F.count(F.lit(1)).alias("incident_count")))
 
     missing = reading_cells.agg(F.sum("n_missing")).first()[0] or 0
     if missing:

@@ -9,6 +9,7 @@ from roadcast.functions.names import station_key
 from roadcast.functions.timekeys import hour_of, iso_dow, parse_incident_time, text_hour
 from roadcast.operators.aggregate import rounded
 from roadcast.operators.sizing import broadcast_if_small
+from roadcast.storage import checkpoint
 
 # Largest slot-statistics table broadcast to every task.
 MAX_SLOTS = 2_000_000
@@ -115,7 +116,7 @@ def temperature_anomalies(readings: DataFrame, threshold: float = 4.0, digits: i
     if materialize:
         # One pass computes the slot table; once written, its size is known and it is
         # broadcast, so the readings are never shuffled for the join.
-        stats = broadcast_if_small(stats.checkpoint(eager=True), MAX_SLOTS)
+        stats = broadcast_if_small(checkpoint(stats), MAX_SLOTS)
     joined = r.join(stats, ["station_key", "dow", "hour"])
     dev = F.col("road_surface_temperature") - F.col("slot_mean")
     flagged = joined.where((F.col("slot_std") > 0) & (F.abs(dev) > threshold * F.col("slot_std")))

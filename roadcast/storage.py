@@ -58,3 +58,19 @@ def publish(df: DataFrame, job: str, partition_by: list[str] | None = None,
     out = write_table(df, new_run_folder(spark, job) + "/result", partition_by)
     out = out.select(*df.columns)
     return out.orderBy(*order_by) if order_by else out
+
+
+def checkpoint(df: DataFrame) -> DataFrame:
+    """Cut ``df``'s lineage with a reliable checkpoint in the shared folder.
+
+    Uses the SparkContext's checkpoint directory; when only ``spark.checkpoint.dir``
+    is configured, the context is pointed at that folder first.
+    """
+    spark = df.sparkSession
+    try:
+        sc = spark.sparkContext
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(shared_folder(spark) + "/checkpoints")
+    except Exception:  # Spark Connect manages checkpoint storage itself
+        pass
+    return df.checkpoint(eager=True)

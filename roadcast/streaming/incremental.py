@@ -21,6 +21,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from roadcast.sources.csv_objects import READINGS_COLUMNS, READINGS_PREFIX, objects_under, typed_readings_lines
+from roadcast.storage import checkpoint
 
 
 class DeliveryIngest:
@@ -60,7 +61,7 @@ class DeliveryIngest:
         todo = self.pending(lines)
         if max_deliveries is not None:
             todo = todo.orderBy("delivered_at", "object_name").limit(max_deliveries)
-        todo = todo.checkpoint(eager=True)
+        todo = checkpoint(todo)
         n = todo.count()
         if n == 0:
             return 0
