@@ -44,13 +44,18 @@ def parsed_incidents(incidents: DataFrame, keep: tuple[str, ...] = ()) -> DataFr
 
 def weekday_hour_profile(readings: DataFrame, incidents: DataFrame, start: str = ANALYSIS_START,
                          end: str = ANALYSIS_END, digits: int | None = None,
-                         incidents_in_range: bool = False) -> DataFrame:
+                         incidents_in_range: bool = False, strict: bool = False) -> DataFrame:
     """The profile ``dow, weekday, hour, avg_road_temp, avg_air_temp, incident_count``.
 
     Readings count within [start, end]; incidents count from every year unless
     ``incidents_in_range`` applies the same bounds to them. Cells without readings
     have null means, cells without incidents a null count. Sorted by dow, hour.
+    ``strict`` validates first (see ``strict_weekday_hour_profile``).
     """
+    if strict:
+        if incidents_in_range:
+            raise ValueError("strict mode counts incidents of every year")
+        return strict_weekday_hour_profile(readings, incidents, start, end, digits)
     means = hourly_means(counted_readings(readings, start, end), "date_time", MEASURES, digits)
     inc = parsed_incidents(incidents)
     if incidents_in_range:
@@ -115,20 +120,27 @@ def to_series(profile: DataFrame) -> DataFrame:
 
 
 def weekday_coverage(readings: DataFrame, incidents: DataFrame, start: str = ANALYSIS_START,
-                     end: str = ANALYSIS_END) -> DataFrame:
+                     end: str = ANALYSIS_END, strict: bool = False) -> DataFrame:
     """Counted readings and parsed incidents per weekday: ``dow, weekday, n_readings, n_incidents``.
 
     Sides are counted separately and then joined on the weekday, so rows are never
-    paired. A weekday with incidents but no readings has ``n_readings = 0``.
+    paired. A weekday with incidents but no readings has ``n_readings = 0``; with
+    ``strict`` it raises ``StrictViolation`` instead.
     """
     r = counted_readings(readings, start, end).select(iso_dow("date_time").alias("dow"))
     i = parsed_incidents(incidents).select(iso_dow("event_time").alias("dow"))
     rc = r.groupBy("dow").agg(F.count(F.lit(1)).alias("n_readings"))
     ic = i.groupBy("dow").agg(F.count(F.lit(1)).alias("n_incidents"))
     joined = rc.join(ic, "dow", "full")
-    return joined.select("dow", weekday_name("dow").alias("weekday"),
-                         F.coalesce("n_readings", F.lit(0)).alias("n_readings"),
-                         F.coalesce("n_incidents", F.lit(0)).alias("n_incidents")).orderBy("dow")
+    out = joined.select("dow", weekday_name("dow").alias("weekday"),
+                        F.coalesce("n_readings", F.lit(0)).alias("n_readings"),
+                        F.coalesce("n_incidents", F.lit(0)).alias("n_incidents")).orderBy("dow")
+    if strict:
+        out = checkpoint(out)
+        orphan = [r.dow for r in out.where((F.col("n_readings") == 0) & (F.col("n_incidents") > 0)).collect()]
+        if orphan:
+            raise StrictViolation(f"incident on a weekday without readings: ISO weekday {orphan}")
+    return out
 
 
 def deduplicated_weekday_hour_profile(readings: DataFrame, incidents: DataFrame, start: str = ANALYSIS_START,

@@ -182,24 +182,32 @@ def check_file_headers(lines: DataFrame, header: str) -> None:
 
 
 def scan_readings_files(spark: SparkSession, paths: list[str] | str, root: str | None = None,
-                        options: dict[str, str] | None = None, check_header: bool = True) -> DataFrame:
-    """Typed readings from CSV files; lines that do not type give no row."""
+                        options: dict[str, str] | None = None, check_header: bool = True,
+                        strict: bool = False) -> DataFrame:
+    """Typed readings from CSV files; lines that do not type give no row, or raise
+    ``MalformedLines`` when ``strict``."""
     lines = read_csv_objects(spark, paths, root, options)
     if check_header:
         check_file_headers(lines, READINGS_CSV_HEADER)
     body = lines.where((F.col("line") != "") & (F.col("line") != READINGS_CSV_HEADER))
     typed = body.select(readings_fields("line").alias("t")).select("t.*")
+    if strict:
+        _raise_on_rejects(typed, "readings")
     return typed.where(F.col("reject").isNull()).select(*READINGS_COLUMNS)
 
 
 def scan_incidents_files(spark: SparkSession, paths: list[str] | str, root: str | None = None,
-                         options: dict[str, str] | None = None, check_header: bool = True) -> DataFrame:
-    """Typed incidents from CSV files; lines that do not type give no row."""
+                         options: dict[str, str] | None = None, check_header: bool = True,
+                         strict: bool = False) -> DataFrame:
+    """Typed incidents from CSV files; lines that do not type give no row, or raise
+    ``MalformedLines`` when ``strict``."""
     lines = read_csv_objects(spark, paths, root, options)
     if check_header:
         check_file_headers(lines, INCIDENTS_CSV_HEADER)
     body = lines.where((F.col("line") != "") & (F.col("line") != INCIDENTS_CSV_HEADER))
     typed = body.select(incidents_fields("line").alias("t")).select("t.*")
+    if strict:
+        _raise_on_rejects(typed, "incidents")
     return typed.where(F.col("reject").isNull()).select(*INCIDENTS_COLUMNS)
 
 

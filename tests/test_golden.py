@@ -115,3 +115,14 @@ def test_empty_inputs_give_empty_profile(spark):
     header_only_r = READINGS.split("\n")[0]
     header_only_i = INCIDENTS.split("\n")[0]
     assert profile_of(spark, header_only_r, header_only_i) == []
+
+
+def test_weekday_coverage_strict(spark):
+    from roadcast.plans.profile import weekday_coverage
+    lines = lines_frame(spark, READINGS, INCIDENTS + "\nX,1/4/2017 8:00,0,0")
+    readings = as_station_readings(scan_readings(lines))
+    incidents = as_traffic_incidents(scan_incidents(lines))
+    rows = [tuple(r) for r in weekday_coverage(readings, incidents).collect()]
+    assert (3, "WEDNESDAY", 0, 1) in rows
+    with pytest.raises(StrictViolation):
+        weekday_coverage(readings, incidents, strict=True)
