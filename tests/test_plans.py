@@ -35,3 +35,15 @@ def test_runs_are_partitioned_by_station_and_day(spark, sf001):
     text = plan_text(stuck_sensor_runs(tables.readings(spark, sf001)))
     assert "Window" in text and "_day" in text
     assert "Python" not in text
+
+
+def test_row_level_windows_never_partition_by_station_alone(spark, sf001):
+    from roadcast.plans.incidents_geo import incident_asof_reading
+    from roadcast.plans.timeseries import station_reading_gaps, station_rolling_day_means
+    readings, incidents, stations = (tables.readings(spark, sf001), tables.incidents(spark, sf001),
+                                     tables.stations(spark, sf001))
+    for df in (station_reading_gaps(readings), station_rolling_day_means(readings),
+               incident_asof_reading(readings, incidents, stations), stuck_sensor_runs(readings)):
+        text = plan_text(df)
+        assert "_day" in text
+        assert "Python" not in text
