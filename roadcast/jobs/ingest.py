@@ -10,6 +10,7 @@ from roadcast.operators.aggregate import rounded
 from roadcast.plans import ingest as plan
 from roadcast.plans.profile import weekday_hour_profile
 from roadcast.sources import csv_objects, tables
+from roadcast.sources.object_store import ObjectStore
 from roadcast.storage import new_run_folder, publish, write_table
 
 
@@ -125,6 +126,18 @@ def weekday_hour_report_from_lines(lines: DataFrame) -> DataFrame:
     return publish(profile, "csv_weekday_hour_report", order_by=["dow", "hour"])
 
 
+def weekday_hour_report_from_store(spark: SparkSession, store: ObjectStore, readings_objects: list[str],
+                                   incident_objects: list[str]) -> DataFrame:
+    """The weekday-hour profile from CSV objects in a store, addressed by bucket and
+    object name; endpoint, keys and TLS come with ``store``. Headers are checked, both
+    files are typed by their fixed schemas with bad rows dropped, and the profile is
+    written as a table."""
+    readings = csv_objects.as_station_readings(store.read_readings(spark, readings_objects))
+    incidents = csv_objects.as_traffic_incidents(store.read_incidents(spark, incident_objects))
+    profile = weekday_hour_profile(readings, incidents, digits=REPORT_DIGITS)
+    return publish(profile, "csv_weekday_hour_report", order_by=["dow", "hour"])
+
+
 def delivery_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per delivered object version: kind, line counts, rejected lines, is_latest."""
     return plan.delivery_manifest(tables.csv_lines(spark, tables_dir))

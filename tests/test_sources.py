@@ -87,3 +87,22 @@ def test_bad_header_in_lines_fails_the_scan(spark):
     with pytest.raises(Exception, match="unexpected header"):
         scan_readings(lines).collect()
     assert scan_readings(lines, check_header=False).count() == 1
+
+
+def test_report_from_store_matches_report_from_lines(spark, sf001):
+    from roadcast.jobs.ingest import weekday_hour_report_from_lines, weekday_hour_report_from_store
+    from roadcast.sources import tables
+    from roadcast.sources.csv_objects import latest_deliveries
+    lines = tables.csv_lines(spark, sf001)
+    current = latest_deliveries(lines).orderBy("object_name", "line_no").collect()
+    objects: dict[str, list[str]] = {}
+    for r in current:
+        objects.setdefault(r.object_name, []).append(r.line)
+    root = write_bucket(objects)
+    store = ObjectStore(bucket=root, scheme="file")
+    names = sorted(objects)
+    from_store = weekday_hour_report_from_store(
+        spark, store, [n for n in names if n.startswith("conditions/")],
+        [n for n in names if n.startswith("accidents/")]).collect()
+    from_lines = weekday_hour_report_from_lines(lines).collect()
+    assert from_store == from_lines and len(from_lines) > 0
