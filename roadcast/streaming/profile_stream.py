@@ -15,7 +15,7 @@ from roadcast.functions.timekeys import (
 )
 from roadcast.operators.aggregate import rounded
 from roadcast.schemas import STATION_READINGS_SCHEMA, TRAFFIC_INCIDENTS_SCHEMA
-from roadcast.streaming.sinks import current_rows, run_available
+from roadcast.streaming.sinks import compact, current_rows, run_available
 
 
 def file_stream(spark: SparkSession, folder: str, schema, glob: str | None = None,
@@ -79,6 +79,7 @@ def run_profile_stream(spark: SparkSession, readings_folder: str, incidents_fold
     incidents = file_stream(spark, incidents_folder, TRAFFIC_INCIDENTS_SCHEMA, incidents_glob,
                             max_files_per_trigger)
     run_available(profile_updates(readings, incidents), state_folder + "/checkpoint", state_folder + "/profile")
+    compact(spark, state_folder + "/profile", ["dow", "hour"])
     return profile_from_state(current_rows(spark, state_folder + "/profile", ["dow", "hour"]), digits)
 
 
@@ -87,6 +88,7 @@ def run_incident_count_stream(spark: SparkSession, incidents_folder: str, state_
     """Process all incident files available now into running counts per weekday and hour."""
     incidents = file_stream(spark, incidents_folder, TRAFFIC_INCIDENTS_SCHEMA, glob, max_files_per_trigger)
     run_available(incident_count_updates(incidents), state_folder + "/checkpoint", state_folder + "/counts")
+    compact(spark, state_folder + "/counts", ["dow", "hour"])
     counts = current_rows(spark, state_folder + "/counts", ["dow", "hour"])
     return counts.select("dow", weekday_name("dow").alias("weekday"), "hour",
                          F.col("incident_count").cast("bigint")).orderBy("dow", "hour")

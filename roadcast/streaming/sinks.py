@@ -19,13 +19,41 @@ def append_changes(folder: str):
     return write
 
 
+def _latest_snapshot(spark: SparkSession, folder: str) -> tuple[DataFrame | None, int]:
+    """The newest compacted snapshot of ``folder`` and the last batch id it covers."""
+    try:
+        snaps = spark.read.parquet(folder + "_snapshots")
+    except Exception as e:
+        if "PATH_NOT_FOUND" in str(e) or "does not exist" in str(e) or "UNABLE_TO_INFER" in str(e):
+            return None, -1
+        raise
+    upto = snaps.agg(F.max("upto")).first()[0]
+    return snaps.where(F.col("upto") == upto).drop("upto"), upto
+
+
 def current_rows(spark: SparkSession, folder: str, keys: list[str]) -> DataFrame:
-    """The newest row per key among all batches written to ``folder``."""
-    changes = spark.read.parquet(folder).distinct()
+    """The newest row per key: the latest snapshot plus all batches written after it."""
+    snapshot, upto = _latest_snapshot(spark, folder)
+    changes = spark.read.parquet(folder).where(F.col("batch_id") > upto).distinct()
+    if snapshot is not None:
+        changes = snapshot.withColumn("batch_id", F.lit(upto).cast("bigint")).unionByName(changes)
     w = Window.partitionBy(*keys).orderBy(F.desc("batch_id"))
     return changes.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn", "batch_id")
 
 
+def compact(spark: SparkSession, folder: str, keys: list[str]) -> None:
+    """Write the current rows as a new snapshot covering every batch so far.
+
+    Readers then skip the batches the snapshot covers (partition pruning on
+    ``batch_id``). Snapshots are new folders; nothing is replaced or deleted.
+    """
+    upto = spark.read.parquet(folder).agg(F.max("batch_id")).first()[0]
+    _, covered = _latest_snapshot(spark, folder)
+    if upto is None or upto <= covered:
+        return
+    current_rows(spark, folder, keys).write.mode("errorifexists").parquet(f"{folder}_snapshots/upto={upto}")
+
+
 def run_available(query_builder, checkpoint: str, folder: str, output_mode: str = "update") -> None:
     """Run a streaming DataFrame over all data available now, then stop.
 
