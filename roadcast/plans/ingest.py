@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, functions as F
 from roadcast.functions.csvline import incidents_fields, readings_fields
 from roadcast.functions.timekeys import minutes_between, parse_incident_time
 from roadcast.sources.csv_objects import (
-    INCIDENTS_PREFIX, READINGS_COLUMNS, READINGS_PREFIX, content_lines, latest_deliveries,
+    INCIDENTS_PREFIX, READINGS_COLUMNS, READINGS_PREFIX, latest_deliveries,
     objects_under, typed_incidents_lines, typed_readings_lines,
 )
 
