@@ -154,3 +154,42 @@ def test_nearest_station_grid_on_many_stations(spark):
     a = sorted(map(tuple, nearest_station(pts, st, method="array").select(*cols).collect()), key=repr)
     g = sorted(map(tuple, nearest_station(pts, st).select(*cols).collect()), key=repr)
     assert a == g and len(g) == 302
+
+
+def test_rounding_is_half_away_from_zero_on_exact_halves(spark):
+    from roadcast.operators.aggregate import rounded
+    df = spark.createDataFrame([(65.3903125,), (-0.0000005,), (1.0000004,), (float("nan"),)], "v double")
+    got = [r.x for r in df.select(rounded(F.col("v"), 6).alias("x")).collect()]
+    assert got[:3] == [65.390313, -0.000001, 1.0]
+    assert got[3] != got[3]  # NaN passes through
+
+
+def _python_parse(text):
+    """Plain-Python statement of the incident time format, for comparison."""
+    import re
+    if text is None:
+        return None
+    m = re.fullmatch(r"(\d{1,2})/(\d{1,2})/(\d+) (\d{1,2}):(\d{1,2})", text, flags=re.ASCII)
+    if not m:
+        return None
+    mo, d, y, h, mi = (int(g) for g in m.groups())
+    try:
+        return dt.datetime(y, mo, d, h, mi)
+    except ValueError:
+        return None
+
+
+def test_parse_incident_time_matches_python_on_generated_text(spark):
+    import random
+    rnd = random.Random(11)
+    pieces = ["1", "01", "2", "12", "13", "29", "30", "31", "0", "00", "23", "24", "59", "60", "7", "5"]
+    years = ["2016", "2017", "17", "0017", "2000", "1900", "2024", "9999"]
+    texts = []
+    for _ in range(3000):
+        t = f"{rnd.choice(pieces)}/{rnd.choice(pieces)}/{rnd.choice(years)} {rnd.choice(pieces)}:{rnd.choice(pieces)}"
+        if rnd.random() < 0.1:
+            t = rnd.choice([" " + t, t + ":00", t + " PM", t.replace("/", "-"), t.replace(" ", "  ")])
+        texts.append(t)
+    df = spark.createDataFrame([(t,) for t in texts], "v string")
+    got = [r.x for r in df.select(parse_incident_time("v").alias("x")).collect()]
+    assert got == [_python_parse(t) for t in texts]
