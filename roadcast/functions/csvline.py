@@ -15,8 +15,9 @@ from roadcast.functions.timekeys import col
 
 # A well-formed line: fields that are either quoted (no quote inside) or free of quotes and commas.
 LINE_PATTERN = r'^(?:"[^"]*"|[^,"]*)(?:,(?:"[^"]*"|[^,"]*))*$'
-# One field with the comma that precedes it (none for the first field).
-FIELD_PATTERN = r'(?:^|,)("[^"]*"|[^,"]*)'
+# One field with the comma that precedes it; the line is split with a comma put in front,
+# so every match consumes its comma and an empty first field is not lost.
+FIELD_PATTERN = r',("[^"]*"|[^,"]*)'
 
 # Typed field formats.
 DATETIME_PATTERN = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d+)?$"
@@ -32,7 +33,7 @@ def split_fields(line: str | Column) -> Column:
 
     Null when the line is not well formed, such as a field with a stray quote.
     """
-    raw = F.regexp_extract_all(col(line), F.lit(FIELD_PATTERN), 1)
+    raw = F.regexp_extract_all(F.concat(F.lit(","), col(line)), F.lit(FIELD_PATTERN), 1)
 
     def unquote(f: Column) -> Column:
         inner = F.when(f.startswith('"'), f.substr(F.lit(2), F.length(f) - 2)).otherwise(f)

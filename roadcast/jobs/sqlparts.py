@@ -37,10 +37,10 @@ latest_delivery AS (
 
 # Field splitting: a well-formed line, its fields with quotes removed, empty fields null.
 _LINE_RE = r'''^(?:"[^"]*"|[^,"]*)(?:,(?:"[^"]*"|[^,"]*))*$'''
-_FIELD_RE = r'''(?:^|,)("[^"]*"|[^,"]*)'''
+_FIELD_RE = r''',("[^"]*"|[^,"]*)'''
 SPLIT_FIELDS_SQL = (
     f"CASE WHEN regexp_full_match({{line}}, '{_LINE_RE}') THEN "
-    f"list_transform(regexp_extract_all({{line}}, '{_FIELD_RE}', 1), "
+    f"list_transform(regexp_extract_all(',' || {{line}}, '{_FIELD_RE}', 1), "
     "lambda f: CASE WHEN f = '' THEN NULL WHEN f[1] = '\"' THEN nullif(f[2:-2], '') ELSE f END) END"
 )
 DATETIME_SQL = (r"CASE WHEN regexp_full_match({f}, '\d{{4}}-\d{{2}}-\d{{2}}[ T]\d{{2}}:\d{{2}}:\d{{2}}(\.\d+)?') "

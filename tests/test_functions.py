@@ -193,3 +193,73 @@ def test_parse_incident_time_matches_python_on_generated_text(spark):
     df = spark.createDataFrame([(t,) for t in texts], "v string")
     got = [r.x for r in df.select(parse_incident_time("v").alias("x")).collect()]
     assert got == [_python_parse(t) for t in texts]
+
+
+def _python_split(line: str):
+    """Char-by-char split of a CSV line: fields are fully quoted (no quote inside) or
+    free of quotes and commas; returns None for any other line."""
+    fields, i, n = [], 0, len(line)
+    while True:
+        if i < n and line[i] == '"':
+            j = line.find('"', i + 1)
+            if j < 0:
+                return None
+            fields.append(line[i + 1:j])
+            i = j + 1
+        else:
+            j = i
+            while j < n and line[j] not in ',"':
+                j += 1
+            if j < n and line[j] == '"':
+                return None
+            fields.append(line[i:j])
+            i = j
+        if i == n:
+            return [f if f != "" else None for f in fields]
+        if line[i] != ",":
+            return None
+        i += 1
+
+
+def _python_type_reading(line: str):
+    import re
+    f = _python_split(line)
+    if f is None or len(f) != 6:
+        return "field_count"
+    ok = True
+    if f[2] is not None:
+        m = re.fullmatch(r"(\d{4})-(\d{2})-(\d{2})[ T](\d{2}):(\d{2}):(\d{2})(\.\d+)?", f[2], flags=re.ASCII)
+        try:
+            ok &= bool(m) and dt.datetime(*(int(g) for g in m.groups()[:6])) is not None
+        except ValueError:
+            ok = False
+    if f[3] is not None:
+        ok &= bool(re.fullmatch(r"[+-]?\d+", f[3], flags=re.ASCII)) and -2**31 <= int(f[3]) < 2**31
+    for v in f[4:6]:
+        if v is not None:
+            ok &= bool(re.fullmatch(r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?", v, flags=re.ASCII))
+    return None if ok else "bad_value"
+
+
+def test_readings_line_typing_matches_python_on_generated_lines(spark):
+    import random
+    rnd = random.Random(5)
+    names = ["North", "", '"Cañada, Verde"', "x y", '"a"b', '"open']
+    places = ['"(41.3, -96.1)"', "(41.3", "", '""', "note"]
+    times = ["2017-01-02 07:00:00", "2017-01-02T07:00:00.25", "2017-02-30 01:00:00", "01/02/2017 07:00:00 AM",
+             "", "2017-1-2 07:00:00", "2017-01-02 24:00:00", "2017-01-02 07:00"]
+    ids = ["1", "-5", "+7", "2147483647", "2147483648", "n/a", "", "1.0"]
+    temps = ["40.5", "-9999.0", ".5", "5.", "1e3", "abc", "", "1.5d", "NaN"]
+    lines = []
+    for _ in range(2500):
+        parts = [rnd.choice(names), rnd.choice(places), rnd.choice(times), rnd.choice(ids),
+                 rnd.choice(temps), rnd.choice(temps)]
+        k = rnd.random()
+        if k < 0.05:
+            parts = parts[:rnd.randint(1, 5)]
+        elif k < 0.08:
+            parts.append("extra")
+        lines.append(",".join(parts))
+    df = spark.createDataFrame([(x,) for x in lines], "line string")
+    got = [r.reject for r in df.select(readings_fields("line").getField("reject").alias("reject")).collect()]
+    assert got == [_python_type_reading(x) for x in lines]
