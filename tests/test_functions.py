@@ -263,3 +263,25 @@ def test_readings_line_typing_matches_python_on_generated_lines(spark):
     df = spark.createDataFrame([(x,) for x in lines], "line string")
     got = [r.reject for r in df.select(readings_fields("line").getField("reject").alias("reject")).collect()]
     assert got == [_python_type_reading(x) for x in lines]
+
+
+def _python_text_hour(text):
+    if text is None:
+        return None
+    space, colon = text.find(" "), text.find(":")
+    if space < 0 or colon < 0 or colon < space:
+        return None
+    digits = text[space + 1:colon]
+    if digits == "" or not all(c in "0123456789" for c in digits):
+        return None
+    return int(digits)
+
+
+def test_text_hour_matches_python_on_generated_text(spark):
+    import random
+    rnd = random.Random(9)
+    alphabet = ["1", "7", "07", "24", "/", " ", ":", "05", "PM", "x", "2017", "-", "T"]
+    texts = ["".join(rnd.choice(alphabet) for _ in range(rnd.randint(0, 8))) for _ in range(3000)] + [None]
+    df = spark.createDataFrame([(t,) for t in texts], "v string")
+    got = [r.x for r in df.select(text_hour("v").alias("x")).collect()]
+    assert got == [_python_text_hour(t) for t in texts]
