@@ -20,13 +20,13 @@ def rounded(c: Column, digits: int | None) -> Column:
     Floating-point sums depend on the order rows meet, which depends on
     partitioning. The value is first fixed to 10 decimal places, which removes
     that last-bit noise, and then rounded half away from zero, so a mean that is
-    exactly halfway rounds the same way on any cluster. NaN and infinities pass
-    through unchanged.
+    exactly halfway rounds the same way on any cluster. NaN, infinities and values
+    too large for the decimal pass through unchanged.
     """
     if digits is None:
         return c
     fixed = F.round(c.try_cast("decimal(38,10)"), digits).cast("double")
-    return F.when(F.isnan(c) | (F.abs(c) == float("inf")), c).otherwise(fixed)
+    return F.when(F.isnan(c) | (F.abs(c) == float("inf")), c).otherwise(F.coalesce(fixed, c))
 
 
 def weekday_buckets(df: DataFrame, ts: str) -> DataFrame:

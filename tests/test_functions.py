@@ -158,10 +158,12 @@ def test_nearest_station_grid_on_many_stations(spark):
 
 def test_rounding_is_half_away_from_zero_on_exact_halves(spark):
     from roadcast.operators.aggregate import rounded
-    df = spark.createDataFrame([(65.3903125,), (-0.0000005,), (1.0000004,), (float("nan"),)], "v double")
+    df = spark.createDataFrame([(65.3903125,), (-0.0000005,), (1.0000004,), (float("nan"),), (1e30,), (None,)],
+                               "v double")
     got = [r.x for r in df.select(rounded(F.col("v"), 6).alias("x")).collect()]
     assert got[:3] == [65.390313, -0.000001, 1.0]
     assert got[3] != got[3]  # NaN passes through
+    assert got[4:] == [1e30, None]
 
 
 def _python_parse(text):
