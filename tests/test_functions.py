@@ -287,3 +287,19 @@ def test_text_hour_matches_python_on_generated_text(spark):
     df = spark.createDataFrame([(t,) for t in texts], "v string")
     got = [r.x for r in df.select(text_hour("v").alias("x")).collect()]
     assert got == [_python_text_hour(t) for t in texts]
+
+
+def test_station_key_matches_python_on_generated_names(spark):
+    import random
+    import re
+    rnd = random.Random(13)
+    pieces = ["Alder", "RIDGE", "cut", "Cañada", " ", "  ", "\t", "\n", "-", "Ñ"]
+    names = ["".join(rnd.choice(pieces) for _ in range(rnd.randint(0, 6))) for _ in range(2000)]
+    ws = "[ \t\n\x0b\f\r]"
+
+    def python_key(s):
+        return re.sub(ws + "+", " ", re.sub(f"^{ws}+|{ws}+$", "", s)).lower()
+
+    df = spark.createDataFrame([(n,) for n in names], "v string")
+    got = [r.x for r in df.select(station_key("v").alias("x")).collect()]
+    assert got == [python_key(n) for n in names]
