@@ -303,3 +303,31 @@ def test_station_key_matches_python_on_generated_names(spark):
     df = spark.createDataFrame([(n,) for n in names], "v string")
     got = [r.x for r in df.select(station_key("v").alias("x")).collect()]
     assert got == [python_key(n) for n in names]
+
+
+def test_incident_line_typing_matches_python_on_generated_lines(spark):
+    import random
+    import re
+    rnd = random.Random(17)
+    ids = ["E1", "", '"E,2"', '"E3', "E 4"]
+    dates = ["1/2/2017 7:05", "", " 1/2/2017 7:05", '"1/2/2017, 7:05"', "2/30/2017 1:00"]
+    coords = ["-96.1", "41.2", "", "bad", "0.0", "1e2", ".5", "-"]
+    lines = []
+    for _ in range(2000):
+        parts = [rnd.choice(ids), rnd.choice(dates), rnd.choice(coords), rnd.choice(coords)]
+        if rnd.random() < 0.08:
+            parts = parts[:rnd.randint(1, 3)] if rnd.random() < 0.5 else parts + ["x"]
+        lines.append(",".join(parts))
+
+    def python_reject(line):
+        f = _python_split(line)
+        if f is None or len(f) != 4:
+            return "field_count"
+        num = r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?"
+        if any(v is not None and not re.fullmatch(num, v, flags=re.ASCII) for v in f[2:]):
+            return "bad_value"
+        return None
+
+    df = spark.createDataFrame([(x,) for x in lines], "line string")
+    got = [r.reject for r in df.select(incidents_fields("line").getField("reject").alias("reject")).collect()]
+    assert got == [python_reject(x) for x in lines]
