@@ -14,6 +14,7 @@ of bounded size, which gives exact links.
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -167,7 +168,9 @@ def may_belong(sets: DataFrame, batches: int) -> DataFrame:
     small = []
     for depth in range(SPLITS):
         path = f"p{depth}"
-        together = left.join(left.groupBy(path).count().where("count > 1"), path)
+        together = checkpoint(left.join(left.groupBy(path).count().where("count > 1"), path))
+        if not together.take(1):
+            break
         if depth == SPLITS - 1:
             deal = F.pmod(F.xxhash64("id", "run"), F.ceil(F.col("count") / BUCKET * 2))
             together = together.withColumn(path, F.when(F.col("count") <= BUCKET, F.col(path)).otherwise(F.xxhash64(path, deal)))
@@ -175,9 +178,9 @@ def may_belong(sets: DataFrame, batches: int) -> DataFrame:
         else:
             small.append(together.where(F.col("count") <= BUCKET).select("id", F.col(path).alias("bucket")))
             left = together.where(F.col("count") > BUCKET).drop("count")
-    buckets = small[0]
-    for more in small[1:]:
-        buckets = buckets.union(more)
+    if not small:
+        return sets.select(F.col("id").alias("a"), F.col("id").alias("b")).limit(0)
+    buckets = reduce(DataFrame.union, small)
     return in_batches(buckets.join(sets.select("id", "sketch"), "id"), "bucket", batches).applyInArrow(compare_buckets, "a bigint, b bigint")
 
 
@@ -201,7 +204,7 @@ def join_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     sets = (measured.where("copy_of is not null and doc_id is not null").groupBy("copy_of")
             .agg(F.min("doc_id").alias("id"), F.count(F.lit(1)).alias("copies"), F.min("sketch").alias("sketch")))
     batches = measured.count() // 1000 + 8
-    groups = components(may_belong(sets, batches))
+    groups = components(checkpoint(may_belong(sets, batches)))
     groups = groups.union(groups.select("b", "b").distinct()).toDF("id", "group")
     sizes = groups.groupBy("group").agg(F.ceil(F.count(F.lit(1)) / TILE).cast("int").alias("blocks"))
     members = groups.join(sizes, "group").join(sets.select("id", "copies"), "id")
