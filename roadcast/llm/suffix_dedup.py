@@ -51,6 +51,12 @@ def _slide(x: np.ndarray, width: int, least_or_most: np.ufunc) -> np.ndarray:
     return least_or_most(x[:-rest], x[rest:]) if rest else x
 
 
+def _distinct(x: np.ndarray) -> np.ndarray:
+    """The values of ``x`` once each, sorted."""
+    x = np.sort(x)
+    return x[np.concatenate([[True], x[1:] != x[:-1]])] if len(x) else x
+
+
 def refine(bucket: np.ndarray, later: np.ndarray) -> np.ndarray:
     """Split buckets by the bucket of a later offset; new buckets are numbered in sorted order."""
     return np.unique(bucket.astype(np.int64) << 32 | later, return_inverse=True)[1]
@@ -60,7 +66,7 @@ def sort_suffixes(text: np.ndarray, at: np.ndarray) -> np.ndarray:
     """Bucket of each suffix beginning ``at`` (sorted, distinct), equal for equal first 50 bytes."""
     levels = [at]
     for offset in (REACH, 16, 8):  # whose buckets the next finer level looks up
-        levels.append(np.union1d(levels[-1], levels[-1] + offset))
+        levels.append(_distinct(np.concatenate([levels[-1], levels[-1] + offset])))
     first = levels.pop()
     grams = np.lib.stride_tricks.sliding_window_view(text, 8)[first]
     bucket = np.unique(np.ascontiguousarray(grams).view(">u8").ravel(), return_inverse=True)[1]
@@ -100,7 +106,7 @@ class Cell:
         long_ = self.ends - self.starts >= LENGTH
         np.add.at(window, self.starts[long_], 1)
         np.add.at(window, self.ends[long_] - LENGTH + 1, -1)
-        window = np.cumsum(window[:-1]) > 0
+        window = np.cumsum(window[:-1], dtype=np.int32) > 0
         parts = [self._anchors(at, window) for at in range(0, len(self.text), BLOCK_BYTES)]
         return tuple(np.concatenate(p) if parts else np.empty(0, np.int64) for p in (zip(*parts) if parts else [()] * 6))
 
@@ -139,15 +145,19 @@ class Cell:
                 for b, i, j in zip(names, begins, ends)]
 
     def ask_anchors(self) -> list[dict]:
-        return self.request(1, np.unique(self.anchors[1]))
+        return self.request(1, _distinct(self.anchors[1]))
 
     @cached_property
     def known(self) -> tuple[np.ndarray, ...]:
         """Anchors that also stand in another document, by fingerprint and surroundings; groups of equal ones."""
-        place, anchor, whole, first, last, doc = self.anchors
-        _, group = np.unique(anchor, return_inverse=True)
-        least, most = self._extremes(group, self.ids[doc])
-        keep = np.flatnonzero((self.answer(1) | (least != most))[group])
+        _, anchor, whole, _, _, doc = self.anchors
+        order = np.argsort(anchor)
+        begins = np.flatnonzero(np.diff(anchor[order], prepend=~anchor[order[:1]]))
+        if not len(begins):
+            return begins, begins, begins
+        ids = self.ids[doc[order]]
+        elsewhere = self.answer(1) | (np.minimum.reduceat(ids, begins) != np.maximum.reduceat(ids, begins))
+        keep = order[np.repeat(elsewhere, np.diff(begins, append=len(order)))]
         keep = keep[np.lexsort((whole[keep], anchor[keep]))]
         anchor, whole = anchor[keep], whole[keep]
         new = np.ones(len(keep), np.bool_)
@@ -155,13 +165,11 @@ class Cell:
         return keep, np.flatnonzero(new), np.cumsum(new) - 1
 
     @staticmethod
-    def _extremes(group: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The least and the most id in each group."""
+    def _least(group: np.ndarray, ids: np.ndarray) -> np.ndarray:
+        """The least id in each group."""
         order = np.argsort(group, kind="stable")
         begins = np.flatnonzero(np.diff(group[order], prepend=-1))
-        if not len(begins):
-            return np.empty(0, np.int64), np.empty(0, np.int64)
-        return np.minimum.reduceat(ids[order], begins), np.maximum.reduceat(ids[order], begins)
+        return np.minimum.reduceat(ids[order], begins)
 
     def ask_surroundings(self) -> list[dict]:
         keep, begins, group = self.known
@@ -183,8 +191,8 @@ class Cell:
             for marks, which in ((repeats, earlier), (open_, ~earlier & self.answer(2, 1)[group])):
                 np.add.at(marks, first[keep[which]], 1)
                 np.add.at(marks, last[keep[which]] + 1, -1)
-        repeats = np.cumsum(repeats[:-1]) > 0
-        return repeats, np.flatnonzero((np.cumsum(open_[:-1]) > 0) & ~repeats)
+        repeats = np.cumsum(repeats[:-1], dtype=np.int32) > 0
+        return repeats, np.flatnonzero((np.cumsum(open_[:-1], dtype=np.int32) > 0) & ~repeats)
 
     @cached_property
     def compared(self) -> tuple[np.ndarray, ...]:
@@ -194,7 +202,7 @@ class Cell:
             return np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.int64)
         bucket = sort_suffixes(self.text, at)
         ids = self.ids[np.searchsorted(self.starts, at, "right") - 1]
-        least, _ = self._extremes(bucket, ids)
+        least = self._least(bucket, ids)
         place = np.empty(len(least), np.int64)
         place[bucket] = at
         print_ = np.zeros(len(place), np.uint64)
