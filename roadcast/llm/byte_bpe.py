@@ -9,6 +9,7 @@ table, and the row closes the gap. Rows without a mergeable pair are finished.
 from __future__ import annotations
 
 import base64
+import re
 from functools import lru_cache
 from hashlib import sha256
 from itertools import chain
@@ -21,6 +22,10 @@ from roadcast.llm.texts import map_texts, tokenizer_file
 
 #: Letters with a leading space, digits, other signs, spaces, English contractions.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: The same for texts whose characters all are in Latin-1, where listed classes make it twice as fast.
+_LETTERS, _DIGITS, _SPACES = "A-Za-zªµºÀ-ÖØ-öø-ÿ", "0-9²³¹¼½¾", r"\t-\r \x85\xa0"
+LATIN_PATTERN = (rf"'s|'t|'re|'ve|'m|'ll|'d| ?[{_LETTERS}]+| ?[{_DIGITS}]+| ?[^{_SPACES}{_LETTERS}{_DIGITS}]+"
+                 rf"|[{_SPACES}]+(?![^{_SPACES}])|[{_SPACES}]+")
 NONE = np.int32(2**31 - 1)
 #: Widths of the matrices; longer pieces are encoded one at a time.
 WIDTHS = (4, 8, 12, 16, 24, 32, 64)
@@ -70,7 +75,8 @@ class ByteBpe:
     """Encoder and decoder for one vocabulary of ranked byte strings."""
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
-        self.ranks, self.split = ranks, regex.compile(pattern).findall
+        self.ranks, self.split_any = ranks, regex.compile(pattern).findall
+        self.split_latin = re.compile(LATIN_PATTERN).findall if pattern == SPLIT_PATTERN else self.split_any
         self.token = {rank: token for token, rank in ranks.items()}
         self.byte_id = np.array([ranks[bytes([b])] for b in range(256)], dtype=np.int32)
         self.pair_rank = PairRanks(ranks)
@@ -139,6 +145,14 @@ class ByteBpe:
             ids = np.delete(ids, at + 1)
         return ids.astype("<u4").tobytes()
 
+    def split(self, text: str) -> list[str]:
+        """The pieces that are encoded one by one."""
+        try:
+            text.encode("latin-1")
+        except UnicodeEncodeError:
+            return self.split_any(text)
+        return self.split_latin(text)
+
     def learn(self, pieces: list[str]) -> None:
         """Encode ``pieces`` and remember their ids."""
         by_width: dict[int, list[tuple[str, bytes]]] = {width: [] for width in WIDTHS}
