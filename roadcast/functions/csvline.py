@@ -13,16 +13,18 @@ from pyspark.sql import Column, functions as F
 
 from roadcast.functions.timekeys import col
 
-# A well-formed line: fields that are either quoted (no quote inside) or free of quotes and commas.
-LINE_PATTERN = r'^(?:"[^"]*"|[^,"]*)(?:,(?:"[^"]*"|[^,"]*))*$'
+# A field is quoted as a whole, or begins without a quote and runs to the next comma, or is empty.
+# Possessive quantifiers keep the match from backtracking, whatever the line's length.
+_FIELD = r'(?:"[^"]*+"|[^",][^,]*+|)'
+LINE_PATTERN = rf'^{_FIELD}(?:,{_FIELD})*+\z'
 # One field with the comma that precedes it; the line is split with a comma put in front,
 # so every match consumes its comma and an empty first field is not lost.
-FIELD_PATTERN = r',("[^"]*"|[^,"]*)'
+FIELD_PATTERN = rf',({_FIELD})'
 
 # Typed field formats.
-DATETIME_PATTERN = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d+)?$"
-INTEGER_PATTERN = r"^[+-]?\d+$"
-NUMBER_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
+DATETIME_PATTERN = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d+)?\z"
+INTEGER_PATTERN = r"^[+-]?\d+\z"
+NUMBER_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
 
 READINGS_FIELD_COUNT = 6
 INCIDENTS_FIELD_COUNT = 4
@@ -31,7 +33,7 @@ INCIDENTS_FIELD_COUNT = 4
 def split_fields(line: str | Column) -> Column:
     """The line's fields as an array of strings, quotes removed, empty fields null.
 
-    Null when the line is not well formed, such as a field with a stray quote.
+    Null when the line is not well formed, such as one with text behind a closing quote.
     """
     raw = F.regexp_extract_all(F.concat(F.lit(","), col(line)), F.lit(FIELD_PATTERN), 1)
 

@@ -13,7 +13,7 @@ WEEKDAY_NAMES = ("MONDAY", "TUESDAY", "WEDNESDAY", "THURSDAY", "FRIDAY", "SATURD
 
 # Incident time text: month/day/year hour:minute. Month, day, hour and minute have one
 # or two digits; the year has any number of digits and is read literally (17 is year 17).
-INCIDENT_TIME_PATTERN = r"^(\d{1,2})/(\d{1,2})/(\d+) (\d{1,2}):(\d{1,2})$"
+INCIDENT_TIME_PATTERN = r"^(\d{1,2})/(\d{1,2})/(\d+) (\d{1,2}):(\d{1,2})\z"
 
 # The hour as written: the digits between the first space and the first colon.
 TEXT_HOUR_PATTERN = r"^[^ :]* ([0-9]+):"
@@ -33,15 +33,26 @@ def in_range(ts: str | Column, start: str = ANALYSIS_START, end: str = ANALYSIS_
     return col(ts).between(ntz(start), ntz(end))
 
 
-def parse_incident_time(text: str | Column) -> Column:
+LAST_YEAR = 294_246  # the last whole year that a timestamp can hold
+
+
+def parse_incident_time(text: str | Column, any_year: bool = False) -> Column:
     """Parse month/day/year hour:minute text to a wall-clock ``TIMESTAMP_NTZ``.
 
     Anything else gives null: seconds, AM/PM, a leading space, other separators,
-    impossible dates such as 2/30 or 2/29/2017, hour 24, minute 60, empty or null text.
+    impossible dates such as 2/30 or 2/29/2017, hour 24, minute 60, empty or null text,
+    and years that a timestamp can't hold. With ``any_year`` such a year gives the same
+    day in the years 8000 to 8399, where weekdays fall alike, as the calendar repeats every
+    400 years: right for weekdays and hours, and in no range of real dates.
     """
     t = col(text)
-    part = [F.regexp_extract(t, INCIDENT_TIME_PATTERN, i).try_cast("int") for i in range(1, 6)]
-    month, day, year, hour, minute = part
+    month, day, digits, hour, minute = [F.regexp_extract(t, INCIDENT_TIME_PATTERN, i) for i in range(1, 6)]
+    month, day, hour, minute = [p.try_cast("int") for p in (month, day, hour, minute)]
+    year = digits.try_cast("int")
+    year = F.when(year <= LAST_YEAR, year)
+    if any_year:
+        alike = F.right(digits, F.lit(4)).try_cast("int") % 400 + 8000
+        year = F.coalesce(year, alike)
     return F.try_make_timestamp_ntz(year, month, day, hour, minute, F.lit(0))
 
 
@@ -79,7 +90,17 @@ def hour_start(ts: str | Column) -> Column:
 
 def hours_since_epoch(ts: str | Column) -> Column:
     """Whole hours from 1970-01-01 00:00 to ``ts``, counted on the wall clock."""
-    return F.timestamp_diff("HOUR", ntz("1970-01-01 00:00:00"), col(ts))
+    return F.floor(wall_micros(ts) / F.lit(3_600_000_000)).cast("bigint")
+
+
+def wall_micros(ts: str | Column) -> Column:
+    """Microseconds from 1970-01-01 00:00 to ``ts`` on the wall clock.
+
+    Added up from the date and the time of day: differences of timestamps would pass
+    through the session time zone, where some hours are missing and some come twice."""
+    t = col(ts)
+    seconds = F.unix_date(t.cast("date")).cast("bigint") * 86_400 + F.hour(t) * 3_600 + F.minute(t) * 60
+    return seconds * 1_000_000 + (F.date_part(F.lit("SECOND"), t) * 1_000_000).cast("bigint")
 
 
 def week_start(ts: str | Column) -> Column:
@@ -105,13 +126,13 @@ def with_weekday_hour(df: DataFrame, ts: str, prefix: str = "") -> DataFrame:
 
 def minutes_between(earlier: str | Column, later: str | Column) -> Column:
     """``later - earlier`` in minutes, as a fraction; zone-free for wall-clock timestamps."""
-    return F.timestamp_diff("MICROSECOND", col(earlier), col(later)) / F.lit(60_000_000.0)
+    return (wall_micros(later) - wall_micros(earlier)) / F.lit(60_000_000.0)
 
 
 def wall_to_instant(ts: str | Column) -> Column:
     """A wall-clock ``TIMESTAMP_NTZ`` as the ``TIMESTAMP`` instant with the same UTC
     reading, for APIs that need instants (event-time watermarks). Exact and zone-free."""
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", ntz("1970-01-01 00:00:00"), col(ts)))
+    return F.timestamp_micros(wall_micros(ts))
 
 
 def instant_to_wall(ts: str | Column) -> Column:

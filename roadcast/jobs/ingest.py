@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
 
 from roadcast.jobs.profile import REPORT_DIGITS, WEEKDAY_HOUR_PROFILE_SQL
 from roadcast.jobs.sqlparts import CURRENT_LINES_CTE, parse_time_sql, typed_incidents_sql, typed_readings_sql
@@ -145,24 +145,24 @@ def delivery_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _ingest_with_quarantine(job: str, content: DataFrame, typed_cols: list[str],
                             reason: str = "reason") -> DataFrame:
-    """Write typed lines and quarantined lines in one pass over the input.
+    """Write a typed table and a quarantine table, and return the quarantine.
 
-    Every content line is written once, into ``status=typed`` or ``status=quarantine``
-    of one staging table; the typed table and the quarantine are its two partitions,
-    so no line can be in both or in neither. Their counts are then checked against
-    the number of content lines.
+    One pass over the input types every line and writes it to a staging table, from
+    which both tables are taken: no line can be in both. Lines are counted as they
+    are read; the tables must hold as many.
     """
     spark = content.sparkSession
     folder = new_run_folder(spark, job)
     status = F.when(F.col(reason).isNull(), F.lit("typed")).otherwise(F.lit("quarantine"))
+    read = Observation()
+    content = content.observe(read, F.count(F.lit(1)).alias("lines"))
     staged = write_table(content.withColumn("status", status), folder + "/lines", partition_by=["status"])
-    typed = staged.where(F.col("status") == "typed").select(*typed_cols)
-    quarantine = staged.where(F.col("status") == "quarantine").select(
-        "object_name", "line_no", "line", F.col(reason).alias("reason"))
-    per_status = {r.status: r["count"] for r in staged.groupBy("status").count().collect()}
-    n_in = content.count()
-    if n_in != sum(per_status.values()):
-        raise LinesLost(f"{n_in} lines in, {per_status} written")
+    typed = write_table(staged.where(F.col("status") == "typed").select(*typed_cols), folder + "/typed")
+    quarantine = write_table(staged.where(F.col("status") == "quarantine").select(
+        "object_name", "line_no", "line", F.col(reason).alias("reason")), folder + "/quarantine")
+    n_in, n_typed, n_quarantined = read.get["lines"], typed.count(), quarantine.count()
+    if n_in != n_typed + n_quarantined:
+        raise LinesLost(f"{n_in} lines in, {n_typed} typed and {n_quarantined} quarantined")
     return quarantine
 
 
@@ -193,6 +193,6 @@ def late_delivery_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def readings_merge_by_record(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Upsert every readings delivery into a table keyed by RecordId (newest delivery,
-    then highest line, wins) and write the merged table."""
+    then highest line, wins) and write the merged table. The table on disk also has ``line_no``, by which a later merge breaks ties."""
     merged = plan.merge_readings_by_record(None, tables.csv_lines(spark, tables_dir))
-    return publish(merged.drop("line_no"), "readings_merge_by_record")
+    return publish(merged, "readings_merge_by_record").drop("line_no")

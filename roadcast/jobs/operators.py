@@ -120,7 +120,7 @@ def hourly_mean_by_weekday(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def hourly_count_by_weekday(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Parsed incidents of every year per weekday and hour."""
-    counts = agg.hourly_counts(plan.parsed_incidents(tables.incidents(spark, tables_dir)), "event_time")
+    counts = agg.hourly_counts(plan.parsed_incidents(tables.incidents(spark, tables_dir), any_year=True), "event_time")
     return counts.select("dow", weekday_name("dow").alias("weekday"), "hour",
                          "incident_count").orderBy("dow", "hour")
 
@@ -129,7 +129,7 @@ def align_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly means and hourly counts put on one weekday-hour axis (full outer join)."""
     means = agg.hourly_means(plan.counted_readings(tables.readings(spark, tables_dir)), "date_time",
                              plan.MEASURES, REPORT_DIGITS)
-    counts = agg.hourly_counts(plan.parsed_incidents(tables.incidents(spark, tables_dir)), "event_time")
+    counts = agg.hourly_counts(plan.parsed_incidents(tables.incidents(spark, tables_dir), any_year=True), "event_time")
     return agg.align_profiles(means, counts).select(*agg.PROFILE_COLUMNS).orderBy("dow", "hour")
 
 

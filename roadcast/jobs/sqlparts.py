@@ -36,8 +36,8 @@ latest_delivery AS (
 )"""
 
 # Field splitting: a well-formed line, its fields with quotes removed, empty fields null.
-_LINE_RE = r'''^(?:"[^"]*"|[^,"]*)(?:,(?:"[^"]*"|[^,"]*))*$'''
-_FIELD_RE = r''',("[^"]*"|[^,"]*)'''
+_LINE_RE = r'''(?:"[^"]*"|[^",][^,]*|)(?:,(?:"[^"]*"|[^",][^,]*|))*'''
+_FIELD_RE = r''',("[^"]*"|[^",][^,]*|)'''
 SPLIT_FIELDS_SQL = (
     f"CASE WHEN regexp_full_match({{line}}, '{_LINE_RE}') THEN "
     f"list_transform(regexp_extract_all(',' || {{line}}, '{_FIELD_RE}', 1), "

@@ -25,23 +25,27 @@ INCREMENTAL_OBJECT_INGEST_SQL = SCAN_READINGS_CSV_SQL.replace(
     "SELECT StationName,", "SELECT object_name, StationName,", 1)
 
 
+def _stream_path(tables_dir: str, name: str) -> str:
+    """A table's path as a pattern: a stream takes a folder of files or a single file only through one."""
+    return tables.table_path(tables_dir, name)[:-1] + "[t]"
+
+
 def streaming_weekday_hour_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 2017 weekday-hour profile kept by a streaming aggregation over the readings
     and incident files, with progress and state in a checkpoint."""
     state = new_run_folder(spark, "streaming_weekday_hour_profile")
-    return run_profile_stream(spark, tables_dir, tables_dir, state,
-                              readings_glob="station_readings.parquet",
-                              incidents_glob="traffic_incidents.parquet", digits=REPORT_DIGITS)
+    return run_profile_stream(spark, _stream_path(tables_dir, "station_readings"),
+                              _stream_path(tables_dir, "traffic_incidents"), state, digits=REPORT_DIGITS)
 
 
 def streaming_incident_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running incident counts per weekday and hour over the incident files as a stream."""
     state = new_run_folder(spark, "streaming_incident_counts")
-    return run_incident_count_stream(spark, tables_dir, state, glob="traffic_incidents.parquet")
+    return run_incident_count_stream(spark, _stream_path(tables_dir, "traffic_incidents"), state)
 
 
-def incremental_object_ingest(spark: SparkSession, tables_dir: str, deliveries_per_run: int = 2) -> DataFrame:
-    """Ingest readings deliveries a few per run, in delivery order, exactly once, each
+def incremental_object_ingest(spark: SparkSession, tables_dir: str, deliveries_per_run: int | None = None) -> DataFrame:
+    """Ingest all pending readings deliveries exactly once (or so many per run), each
     redelivered object replacing its earlier rows; returns the final table."""
     ingest = DeliveryIngest(spark, new_run_folder(spark, "incremental_object_ingest"))
     ingest.run_all(tables.csv_lines(spark, tables_dir), deliveries_per_run)

@@ -14,7 +14,7 @@ from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from roadcast.functions.geo import great_circle_km
 from roadcast.functions.timekeys import hour_of, hour_start, iso_dow
@@ -26,12 +26,15 @@ FEATURES = ["dow", "hour", "avg_road_temp", "avg_air_temp"]
 def hourly_training_table(readings: DataFrame, incidents: DataFrame) -> DataFrame:
     """One row per calendar hour with both network mean temperatures: ``hour_start,
     dow, hour, avg_road_temp, avg_air_temp, incidents`` (parsed incidents written in
-    that hour, 0 if none)."""
+    that hour, 0 if none). An hour lacking one mean takes the other, and one lacking both the
+    average of its hour of day."""
+    any_hour = Window.partitionBy(F.hour("hour_start"))
     x = (readings.where(F.col("date_time").isNotNull())
          .select(hour_start("date_time").alias("hour_start"), "road_surface_temperature", "air_temperature")
          .groupBy("hour_start").agg(F.avg("road_surface_temperature").alias("avg_road_temp"),
                                      F.avg("air_temperature").alias("avg_air_temp"))
-         .where(F.col("avg_road_temp").isNotNull() & F.col("avg_air_temp").isNotNull()))
+         .select("hour_start", F.coalesce("avg_road_temp", "avg_air_temp", F.avg("avg_road_temp").over(any_hour), F.lit(0.0)).alias("avg_road_temp"),
+                 F.coalesce("avg_air_temp", "avg_road_temp", F.avg("avg_air_temp").over(any_hour), F.lit(0.0)).alias("avg_air_temp")))
     y = (parsed_incidents(incidents).select(hour_start("event_time").alias("hour_start"))
          .groupBy("hour_start").agg(F.count(F.lit(1)).alias("incidents")))
     table = x.join(y, "hour_start", "left").withColumn("incidents", F.coalesce("incidents", F.lit(0)))
@@ -69,14 +72,14 @@ def poisson_deviance(scored: DataFrame, prediction: str = "predicted_incidents")
     return scored.agg(F.avg(2 * term)).first()[0]
 
 
-def hotspot_clusters(incidents: DataFrame, k: int = 8, seed: int = 7, drop_null_island: bool = True,
+def hotspot_clusters(incidents: DataFrame, k: int = 8, seed: int = 7, drop_null_island: bool = False,
                      max_iter: int = 40) -> DataFrame:
     """Cluster incident locations with k-means and report each cluster's centre and size.
 
     Coordinates are projected so that a degree of longitude and of latitude weigh
     the same distance at the data's mean latitude. Rows without coordinates are
-    left out, and so is the (0.0, 0.0) placeholder unless ``drop_null_island`` is
-    False. Columns: ``cluster_id, center_latitude, center_longitude, n_incidents,
+    left out; the (0.0, 0.0) placeholder is a place like any other, unless
+    ``drop_null_island`` is set. Columns: ``cluster_id, center_latitude, center_longitude, n_incidents,
     mean_distance_km, max_distance_km``.
     """
     pts = incidents.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())

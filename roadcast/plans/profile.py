@@ -36,9 +36,10 @@ def counted_readings(readings: DataFrame, start: str = ANALYSIS_START,
     return filter_time_range(narrow, "date_time", start, end)
 
 
-def parsed_incidents(incidents: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Incidents whose time text parses, with the parsed ``event_time``."""
-    parsed = incidents.select(*keep, parse_incident_time("event_date").alias("event_time"))
+def parsed_incidents(incidents: DataFrame, keep: tuple[str, ...] = (), any_year: bool = False) -> DataFrame:
+    """Incidents whose time text parses, with the parsed ``event_time``; see
+    ``parse_incident_time`` for ``any_year``."""
+    parsed = incidents.select(*keep, parse_incident_time("event_date", any_year).alias("event_time"))
     return parsed.where(F.col("event_time").isNotNull())
 
 
@@ -57,7 +58,7 @@ def weekday_hour_profile(readings: DataFrame, incidents: DataFrame, start: str =
             raise ValueError("strict mode counts incidents of every year")
         return strict_weekday_hour_profile(readings, incidents, start, end, digits)
     means = hourly_means(counted_readings(readings, start, end), "date_time", MEASURES, digits)
-    inc = parsed_incidents(incidents)
+    inc = parsed_incidents(incidents, any_year=True)
     if incidents_in_range:
         inc = filter_time_range(inc, "event_time", start, end)
     counts = hourly_counts(inc, "event_time")
@@ -81,7 +82,7 @@ def strict_weekday_hour_profile(readings: DataFrame, incidents: DataFrame,
         .agg(*[rounded(F.avg(m), digits).alias(n) for m, n in MEASURES.items()],
              F.count_if(F.col("road_surface_temperature").isNull()
                         | F.col("air_temperature").isNull()).alias("n_missing")))
-    t = parse_incident_time("event_date")
+    t = parse_incident_time("event_date", any_year=True)
     incident_cells = checkpoint(incidents.select(iso_dow(t).alias("dow"), hour_of(t).alias("hour"))
                                 .groupBy("dow", "hour").agg(F.count(F.lit(1)).alias("incident_count")))
 
@@ -128,7 +129,7 @@ def weekday_coverage(readings: DataFrame, incidents: DataFrame, start: str = ANA
     ``strict`` it raises ``StrictViolation`` instead.
     """
     r = counted_readings(readings, start, end).select(iso_dow("date_time").alias("dow"))
-    i = parsed_incidents(incidents).select(iso_dow("event_time").alias("dow"))
+    i = parsed_incidents(incidents, any_year=True).select(iso_dow("event_time").alias("dow"))
     rc = r.groupBy("dow").agg(F.count(F.lit(1)).alias("n_readings"))
     ic = i.groupBy("dow").agg(F.count(F.lit(1)).alias("n_incidents"))
     joined = rc.join(ic, "dow", "full")
@@ -155,7 +156,7 @@ def deduplicated_weekday_hour_profile(readings: DataFrame, incidents: DataFrame,
     in_range_rows = filter_time_range(readings, "date_time", start, end).select(
         "station_name", "station_location", "date_time", "record_id", *MEASURES).distinct()
     means = hourly_means(in_range_rows, "date_time", MEASURES, digits)
-    events = (parsed_incidents(incidents, ("event_id",))
+    events = (parsed_incidents(incidents, ("event_id",), any_year=True)
               .select(iso_dow("event_time").alias("dow"), hour_of("event_time").alias("hour"), "event_id")
               .distinct().groupBy("dow", "hour").agg(F.count(F.lit(1)).alias("n_events")))
     return align_profiles(means, events).orderBy("dow", "hour")

@@ -53,7 +53,7 @@ def incident_time_audit(incidents: DataFrame) -> DataFrame:
     """Incident rows per time class: 'missing', 'parsed' or 'unparsable', with distinct ids."""
     t = F.col("event_date")
     cls = (F.when(t.isNull() | (t == ""), F.lit("missing"))
-           .when(parse_incident_time(t).isNotNull(), F.lit("parsed")).otherwise(F.lit("unparsable")))
+           .when(parse_incident_time(t, any_year=True).isNotNull(), F.lit("parsed")).otherwise(F.lit("unparsable")))
     keyed = incidents.select(cls.alias("time_class"), "event_id")
     per_id = keyed.groupBy("time_class", "event_id").agg(F.count(F.lit(1)).alias("n"))
     return (per_id.groupBy("time_class")

@@ -42,13 +42,14 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     """Write ``df`` as a Parquet table at a new ``path`` and return the table read back.
 
     The write fails if the path already exists, so nothing is ever replaced.
-    Reading the written table back also cuts the lineage of ``df``.
+    Reading the written table back also cuts the lineage of ``df``. Its schema is that of
+    ``df``, so that a table without rows keeps its columns.
     """
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def publish(df: DataFrame, job: str, partition_by: list[str] | None = None,

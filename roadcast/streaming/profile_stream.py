@@ -31,7 +31,7 @@ def file_stream(spark: SparkSession, folder: str, schema, glob: str | None = Non
 
 def incident_count_updates(incidents: DataFrame) -> DataFrame:
     """Running incident counts per (dow, hour); unreadable times are left out, never fatal."""
-    t = parse_incident_time("event_date")
+    t = parse_incident_time("event_date", any_year=True)
     keyed = incidents.select(iso_dow(t).alias("dow"), hour_of(t).alias("hour")).where(F.col("dow").isNotNull())
     return keyed.groupBy("dow", "hour").agg(F.count(F.lit(1)).alias("incident_count"))
 
@@ -43,7 +43,7 @@ def profile_updates(readings: DataFrame, incidents: DataFrame, start: str = ANAL
         iso_dow("date_time").alias("dow"), hour_of("date_time").alias("hour"),
         F.col("road_surface_temperature").alias("road"), F.col("air_temperature").alias("air"),
         F.lit(1).alias("is_reading"), F.lit(0).alias("is_incident"))
-    t = parse_incident_time("event_date")
+    t = parse_incident_time("event_date", any_year=True)
     i = incidents.select(iso_dow(t).alias("dow"), hour_of(t).alias("hour"),
                          F.lit(None).cast("double").alias("road"), F.lit(None).cast("double").alias("air"),
                          F.lit(0).alias("is_reading"), F.lit(1).alias("is_incident")

@@ -31,10 +31,16 @@ def _latest_snapshot(spark: SparkSession, folder: str) -> tuple[DataFrame | None
     return snaps.where(F.col("upto") == upto).drop("upto"), upto
 
 
+def ensure_table(rows: DataFrame, folder: str) -> None:
+    """Let readers find ``folder`` when no batch had rows: append a batch without any."""
+    empty = rows.sparkSession.createDataFrame([], rows.schema)
+    empty.coalesce(1).write.mode("append").parquet(folder + "/batch_id=-1")
+
+
 def current_rows(spark: SparkSession, folder: str, keys: list[str]) -> DataFrame:
     """The newest row per key: the latest snapshot plus all batches written after it."""
     snapshot, upto = _latest_snapshot(spark, folder)
-    changes = spark.read.parquet(folder).where(F.col("batch_id") > upto).distinct()
+    changes = spark.read.parquet(folder).where((F.col("batch_id") > upto) & (F.col("batch_id") >= 0)).distinct()
     if snapshot is not None:
         changes = snapshot.withColumn("batch_id", F.lit(upto).cast("bigint")).unionByName(changes)
     w = Window.partitionBy(*keys).orderBy(F.desc("batch_id"))
@@ -49,7 +55,7 @@ def compact(spark: SparkSession, folder: str, keys: list[str]) -> None:
     """
     upto = spark.read.parquet(folder).agg(F.max("batch_id")).first()[0]
     _, covered = _latest_snapshot(spark, folder)
-    if upto is None or upto <= covered:
+    if upto is None or upto < 0 or upto <= covered:
         return
     current_rows(spark, folder, keys).write.mode("errorifexists").parquet(f"{folder}_snapshots/upto={upto}")
 
@@ -67,3 +73,4 @@ def run_available(query_builder, checkpoint: str, folder: str, output_mode: str
     q.awaitTermination()
     if q.exception() is not None:
         raise q.exception()
+    ensure_table(query_builder, folder)

@@ -32,9 +32,10 @@ def test_every_hour_is_scored(spark, sf001):
 def test_clusters_cover_all_located_incidents(spark, sf001):
     inc = tables.incidents(spark, sf001)
     out = hotspot_clusters(inc, k=5).collect()
-    located = inc.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
-                        & ~((F.col("latitude") == 0) & (F.col("longitude") == 0))).count()
-    assert sum(r.n_incidents for r in out) == located
+    located = inc.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
+    assert sum(r.n_incidents for r in out) == located.count()
+    placed = located.where(~((F.col("latitude") == 0) & (F.col("longitude") == 0))).count()
+    assert sum(r.n_incidents for r in hotspot_clusters(inc, k=5, drop_null_island=True).collect()) == placed
     assert len(out) == 5
     assert all(r.max_distance_km >= r.mean_distance_km >= 0 for r in out)
 
