@@ -25,7 +25,7 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 LENGTH, ANCHOR = 50, 32
 REACH = LENGTH - ANCHOR
@@ -291,8 +291,9 @@ def mark_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     rest = F.struct(*[c for c in docs.columns if c != text_col])
     cells = docs.select(F.pmod(F.xxhash64(F.col(id_col), F.lit("cell")), F.lit(n)).cast("int").alias("cell"),
                         F.col(id_col).cast("bigint").alias("doc_id"), text.alias("text"), rest.alias("row")).repartition("cell")
-    schema = (T.StructType().add("doc_id", "bigint").add("text", "binary").add("row", cells.schema["row"].dataType)
-              .add("spans", "array<struct<begin:bigint,end:bigint>>").add("kept", "binary"))
+    none = F.lit(None)
+    schema = cells.select("doc_id", "text", "row", none.cast("array<struct<begin:bigint,end:bigint>>").alias("spans"),
+                          none.cast("binary").alias("kept")).schema
     request_type = pa.schema([("round", pa.int32()), ("cell", pa.int32()), ("bucket", pa.int32()), ("keys", pa.binary()),
                               ("more", pa.binary()), ("ids", pa.binary())])
 

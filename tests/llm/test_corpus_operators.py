@@ -78,7 +78,8 @@ def test_repeated_passages_equal_brute_force(spark, monkeypatch):
     assert sorted(got) == sorted(expected)
     cut = suffix_dedup.remove_repeats(docs)
     assert cut.columns == docs.columns
-    assert {r.doc_id for r in cut.collect()} == {0, 2, 4, 5, 6, 7, 8, 10, 11, 12}
+    left = {i for (i, _, digest), (_, t) in zip(expected, raw) if not t or digest != sha256(b"").hexdigest()}
+    assert {r.doc_id for r in cut.collect()} == left and 0 in left and 9 not in left
 
 
 def test_mix_stays_within_a_block_of_the_weights(spark, monkeypatch):
