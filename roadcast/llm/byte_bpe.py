@@ -30,7 +30,7 @@ NONE = np.int32(2**31 - 1)
 #: Widths of the matrices; longer pieces are encoded one at a time.
 WIDTHS = (4, 8, 12, 16, 24, 32, 64)
 #: Cells of one matrix, and pieces remembered by one worker: memory bounds only.
-MATRIX_CELLS, MEMORY = 1_000_000, 600_000
+MATRIX_CELLS, MEMORY = 1_000_000, 250_000
 
 
 class PairRanks:

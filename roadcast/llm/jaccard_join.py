@@ -29,7 +29,7 @@ WORDS, SIMILARITY, RECALL = 5, 0.8, 0.9999
 SKETCH, MARGIN = 64, 0.2
 #: Sets compared in one bucket; how often larger ones are split; sets on either side of a tile.
 BUCKET, SPLITS, TILE = 256, 4, 256
-MEMORY = 1_000_000
+MEMORY = 200_000
 _rng = np.random.default_rng(20)
 _FACTORS = _rng.integers(0, 2**31, SKETCH, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 _SHIFTS = _rng.integers(0, 2**32, SKETCH, dtype=np.uint32)

@@ -31,7 +31,7 @@ LEAST_TEXTS, LEAST_SHARE, LEAST_RATIO = 5, 0.01, 4.0
 #: At most so many classifiers, and so many texts of either kind for each.
 CLASSIFIERS, TOXIC_TEXTS, ANY_TEXTS = 6, 1_500, 4_500
 #: Words whose features one worker remembers.
-MEMORY = 1_000_000
+MEMORY = 400_000
 
 
 def word_features(word: str) -> list[str]:
