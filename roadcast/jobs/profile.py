@@ -113,6 +113,28 @@ def strict_weekday_hour_report(spark: SparkSession, tables_dir: str) -> DataFram
     return publish(profile, "strict_weekday_hour_report", order_by=["dow", "hour"])
 
 
+STRICT_VIOLATIONS_BY_RULE_SQL = f"""
+WITH {PARSED_INCIDENTS_CTE.strip()},
+r AS (SELECT * FROM station_readings WHERE {IN_2017_SQL.format(c="date_time")})
+SELECT 'null_road_temperature' AS rule, count(*) AS n_rows FROM r WHERE road_surface_temperature IS NULL
+UNION ALL SELECT 'null_air_temperature', count(*) FROM r WHERE air_temperature IS NULL
+UNION ALL SELECT 'missing_incident_time', count(*) FROM traffic_incidents WHERE coalesce(event_date, '') = ''
+UNION ALL SELECT 'unreadable_incident_time', count(*) FROM parsed_incidents WHERE event_date <> '' AND event_time IS NULL
+UNION ALL SELECT 'weekday_without_readings', count(*) FROM parsed_incidents
+WHERE event_time IS NOT NULL AND isodow(event_time) NOT IN (SELECT isodow(date_time) FROM r)
+"""
+
+
+def strict_weekday_hour_report_by_rule(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many rows break each strict rule. Writes the offending rows as a table, or the
+    weekday-hour profile if there are none."""
+    readings, incidents = tables.readings(spark, tables_dir), tables.incidents(spark, tables_dir)
+    violations = publish(plan.strict_rule_violations(readings, incidents), "strict_rule_violations")
+    if violations.isEmpty():
+        publish(plan.weekday_hour_profile(readings, incidents, digits=REPORT_DIGITS), "strict_weekday_hour_report")
+    return plan.count_by_rule(violations)
+
+
 def deduplicated_weekday_hour_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 2017 weekday-hour profile over distinct reading rows, counting each incident
     number once per slot."""

@@ -8,7 +8,7 @@ driver.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from roadcast.functions.timekeys import (
     ANALYSIS_END, ANALYSIS_START, hour_of, iso_dow, parse_incident_time, weekday_name,
@@ -105,6 +105,39 @@ def strict_weekday_hour_profile(readings: DataFrame, incidents: DataFrame,
     return align_profiles(means, counts).orderBy("dow", "hour")
 
 
+STRICT_RULES = ("null_road_temperature", "null_air_temperature", "missing_incident_time",
+                "unreadable_incident_time", "weekday_without_readings")
+
+
+def strict_rule_violations(readings: DataFrame, incidents: DataFrame, start: str = ANALYSIS_START,
+                           end: str = ANALYSIS_END) -> DataFrame:
+    """Every row that strict mode objects to: ``rule``, then the columns of both feeds, of which
+    the row fills its own. A row that breaks two rules is listed under both."""
+    def listed(rows: DataFrame, broken: dict[str, Column]) -> DataFrame:
+        rules = F.filter(F.array(*[F.when(c, F.lit(rule)) for rule, c in broken.items()]), lambda r: r.isNotNull())
+        return rows.select(F.explode(rules).alias("rule"), "*")
+
+    counted = filter_time_range(readings, "date_time", start, end)
+    days = [r.dow for r in counted.select(iso_dow("date_time").alias("dow")).distinct().collect()]  # at most seven
+    missing = F.col("event_date").isNull() | (F.col("event_date") == "")
+    time = parse_incident_time("event_date", any_year=True)
+    return listed(counted, {
+        "null_road_temperature": F.col("road_surface_temperature").isNull(),
+        "null_air_temperature": F.col("air_temperature").isNull(),
+    }).unionByName(listed(incidents, {
+        "missing_incident_time": missing,
+        "unreadable_incident_time": ~missing & time.isNull(),
+        "weekday_without_readings": time.isNotNull() & ~F.coalesce(iso_dow(time).isin(days), F.lit(False)),
+    }), allowMissingColumns=True)
+
+
+def count_by_rule(violations: DataFrame) -> DataFrame:
+    """``rule, n_rows`` for each strict rule, 0 where none is broken."""
+    rules = violations.sparkSession.range(1).select(F.explode(F.array(*map(F.lit, STRICT_RULES))).alias("rule"))
+    counts = violations.groupBy("rule").agg(F.count(F.lit(1)).alias("n_rows"))
+    return rules.join(counts, "rule", "left").select("rule", F.coalesce("n_rows", F.lit(0)).alias("n_rows"))
+
+
 def to_series(profile: DataFrame) -> DataFrame:
     """Chart-ready points ``panel, measure, dow, weekday, hour, value`` from a profile.
 
