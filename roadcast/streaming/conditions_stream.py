@@ -16,10 +16,15 @@ from roadcast.operators.aggregate import rounded
 from roadcast.schemas import CSV_LINES_SCHEMA
 from roadcast.sources.csv_objects import READINGS_PREFIX
 
+DELAY = "30 days"  # how far behind the latest measurement a delivery may report
+# By default Spark lets rows in by the watermark of one batch earlier, for chains of stateful
+# steps. This stream has one such step, so an hour can refuse rows as soon as it is closed.
+CHAINED_STATE = "spark.sql.streaming.statefulOperator.allowMultiple"
 
-def hourly_conditions_updates(lines: DataFrame, delay: str = "6 hours") -> DataFrame:
-    """Closed hourly windows of typed readings: ``hour_start, hour_end, n_readings,
-    avg_road_temp, avg_air_temp``."""
+
+def hourly_conditions_updates(lines: DataFrame, delay: str = DELAY) -> DataFrame:
+    """Closed hourly windows of typed readings: ``window, n_readings, avg_road_temp,
+    avg_air_temp``."""
     body = lines.where(F.col("object_name").startswith(READINGS_PREFIX)
                        & (F.col("line_no") > 1) & (F.col("line") != ""))
     typed = body.select(readings_fields("line").alias("t")).select("t.*")
@@ -35,7 +40,7 @@ def hourly_conditions_updates(lines: DataFrame, delay: str = "6 hours") -> DataF
                  F.avg("AirTemperature").alias("avg_air_temp")))
 
 
-def run_conditions_stream(spark: SparkSession, lines_folder: str, state_folder: str, delay: str = "6 hours",
+def run_conditions_stream(spark: SparkSession, lines_folder: str, state_folder: str, delay: str = DELAY,
                           max_files_per_trigger: int | None = 1, digits: int | None = 6) -> DataFrame:
     """Process all delivered-lines files available now; closed hours are appended to
     ``<state_folder>/hours`` (a Parquet file sink, exactly once via the checkpoint)."""
@@ -44,15 +49,19 @@ def run_conditions_stream(spark: SparkSession, lines_folder: str, state_folder:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     updates = hourly_conditions_updates(reader.parquet(lines_folder), delay)
     out = updates.select(instant_to_wall("window.start").alias("hour_start"),
-                         instant_to_wall("window.end").alias("hour_end"),
                          "n_readings", "avg_road_temp", "avg_air_temp")
-    q = (out.writeStream.outputMode("append").format("parquet")
-         .option("checkpointLocation", state_folder + "/checkpoint")
-         .option("path", state_folder + "/hours").trigger(availableNow=True).start())
+    before = spark.conf.get(CHAINED_STATE)
+    spark.conf.set(CHAINED_STATE, "false")
+    try:
+        q = (out.writeStream.outputMode("append").format("parquet")
+             .option("checkpointLocation", state_folder + "/checkpoint")
+             .option("path", state_folder + "/hours").trigger(availableNow=True).start())
+    finally:
+        spark.conf.set(CHAINED_STATE, before)
     q.awaitTermination()
     if q.exception() is not None:
         raise q.exception()
-    hours = spark.read.parquet(state_folder + "/hours")
-    return hours.select("hour_start", "hour_end", "n_readings",
+    hours = spark.read.schema(out.schema).parquet(state_folder + "/hours")
+    return hours.select("hour_start", "n_readings",
                         rounded(F.col("avg_road_temp"), digits).alias("avg_road_temp"),
                         rounded(F.col("avg_air_temp"), digits).alias("avg_air_temp")).orderBy("hour_start")

@@ -102,14 +102,13 @@ def test_conditions_stream_drops_rows_behind_the_watermark(spark):
             ("conditions/a.csv", when, j + 2, f"S,x,{t},{j},{v},{v}") for j, (t, v) in enumerate(readings)]
         spark.createDataFrame(rows, CSV_LINES_SCHEMA).coalesce(1).write.parquet(f"{work}/in/d{i}")
 
-    # Made-up deliveries. Spark drops a row once it is behind the watermark of the
-    # previous micro-batch: the 01:30 reading of the third delivery still counts, the
-    # 01:45 reading of the fourth arrives after hour 01:00 was closed and is dropped.
+    # Made-up deliveries. The second closes hour 01:00, so the readings of that hour in the
+    # third and fourth are dropped.
     delivery(0, dt.datetime(2017, 1, 1, 2), [("2017-01-01 01:10:00", 10.0), ("2017-01-01 01:20:00", 20.0)])
     delivery(1, dt.datetime(2017, 1, 1, 12), [("2017-01-01 11:00:00", 5.0)])
     delivery(2, dt.datetime(2017, 1, 1, 13), [("2017-01-01 01:30:00", 99.0), ("2017-01-01 12:10:00", 7.0)])
     delivery(3, dt.datetime(2017, 1, 1, 15), [("2017-01-01 01:45:00", 50.0), ("2017-01-01 14:30:00", 8.0)])
     out = run_conditions_stream(spark, work + "/in/*", work + "/state", delay="1 hour").collect()
     first = [r for r in out if r.hour_start == dt.datetime(2017, 1, 1, 1)]
-    assert len(first) == 1 and first[0].n_readings == 3 and first[0].avg_road_temp == 43.0
+    assert len(first) == 1 and first[0].n_readings == 2 and first[0].avg_road_temp == 15.0
     assert [r.hour_start.hour for r in out] == [1, 11, 12]
