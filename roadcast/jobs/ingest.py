@@ -127,13 +127,14 @@ def weekday_hour_report_from_lines(lines: DataFrame) -> DataFrame:
 
 
 def weekday_hour_report_from_store(spark: SparkSession, store: ObjectStore, readings_objects: list[str],
-                                   incident_objects: list[str]) -> DataFrame:
+                                   incident_objects: list[str], incident_store: ObjectStore | None = None) -> DataFrame:
     """The weekday-hour profile from CSV objects in a store, addressed by bucket and
-    object name; endpoint, keys and TLS come with ``store``. Headers are checked, both
+    object name; endpoint, keys and TLS come with ``store``. Incidents may lie in a store of
+    their own, ``incident_store``. Headers are checked, both
     files are typed by their fixed schemas with bad rows dropped, and the profile is
     written as a table."""
     readings = csv_objects.as_station_readings(store.read_readings(spark, readings_objects))
-    incidents = csv_objects.as_traffic_incidents(store.read_incidents(spark, incident_objects))
+    incidents = csv_objects.as_traffic_incidents((incident_store or store).read_incidents(spark, incident_objects))
     profile = weekday_hour_profile(readings, incidents, digits=REPORT_DIGITS)
     return publish(profile, "csv_weekday_hour_report", order_by=["dow", "hour"])
 

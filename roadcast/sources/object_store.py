@@ -40,6 +40,8 @@ class ObjectStore:
         opts = {
             "fs.s3a.connection.ssl.enabled": str(self.tls).lower(),
             "fs.s3a.path.style.access": str(self.path_style_access).lower(),
+            # Hadoop would reuse the connection to another store whose bucket has the same name.
+            "fs.s3a.impl.disable.cache": "true",
         }
         if self.endpoint:
             opts["fs.s3a.endpoint"] = self.endpoint

@@ -106,3 +106,20 @@ def test_report_from_store_matches_report_from_lines(spark, sf001):
         [n for n in names if n.startswith("accidents/")]).collect()
     from_lines = weekday_hour_report_from_lines(lines).collect()
     assert from_store == from_lines and len(from_lines) > 0
+
+
+def test_command_runs_on_two_stores_with_buckets_of_one_name(spark, capsys, monkeypatch):
+    from roadcast.report_from_store import main, parse_stores
+    one = write_bucket({"roads/conditions/a.csv": READINGS_LINES})
+    two = write_bucket({"roads/accidents/a.csv": ["EventId,Date,Longitude,Latitude", "E1,1/2/2017 7:05,-96.1,41.2"]})
+    main(["--scheme", "file", "--readings-bucket", one + "/roads", "--readings", "conditions/a.csv",
+          "--incidents-bucket", two + "/roads", "--incidents", "accidents/a.csv"])
+    assert "MONDAY" in capsys.readouterr().out
+    monkeypatch.setenv("READINGS_ACCESS_KEY", "made-up-key")  # made up for this test
+    monkeypatch.setenv("READINGS_SECRET_KEY", "made-up-secret")
+    _, stores = parse_stores(["--readings-bucket", "roads", "--readings", "a", "--incidents-bucket", "roads",
+                              "--incidents", "b", "--readings-endpoint", "https://one", "--no-incidents-tls"])
+    first, second = stores["readings"].options(), stores["incidents"].options()
+    assert first["fs.s3a.endpoint"] == "https://one" and first["fs.s3a.access.key"] == "made-up-key"
+    assert "fs.s3a.access.key" not in second and second["fs.s3a.connection.ssl.enabled"] == "false"
+    assert first["fs.s3a.impl.disable.cache"] == "true"
