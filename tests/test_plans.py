@@ -3,6 +3,8 @@ shuffle, the station list is broadcast, and nothing is evaluated in Python."""
 
 from __future__ import annotations
 
+import re
+
 from roadcast.plans.profile import weekday_hour_profile
 from roadcast.plans.stations import station_weekday_hour_means
 from roadcast.plans.timeseries import stuck_sensor_runs
@@ -42,8 +44,8 @@ def test_row_level_windows_never_partition_by_station_alone(spark, sf001):
     from roadcast.plans.timeseries import station_reading_gaps, station_rolling_day_means
     readings, incidents, stations = (tables.readings(spark, sf001), tables.incidents(spark, sf001),
                                      tables.stations(spark, sf001))
-    for df in (station_reading_gaps(readings), station_rolling_day_means(readings),
-               incident_asof_reading(readings, incidents, stations), stuck_sensor_runs(readings)):
+    for df, part in ((station_reading_gaps(readings), "_day"), (station_rolling_day_means(readings), "_block"),
+                     (incident_asof_reading(readings, incidents, stations), "_day"), (stuck_sensor_runs(readings), "_day")):
         text = plan_text(df)
-        assert "_day" in text
+        assert re.search(rf"hashpartitioning\(\w+#\d+L?, {part}#", text)
         assert "Python" not in text
