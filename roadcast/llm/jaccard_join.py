@@ -3,8 +3,9 @@
 The chosen-path join finds who may belong together. A set is split off to the bucket of one
 of its tokens, chosen by a random order that all sets share, so that similar sets choose the same
 token as often as they are similar. Buckets that are still large are split again on another
-token; small ones are compared in full. Each run chooses other tokens, and runs repeat until a
-pair at the threshold is missed less often than the target recall allows.
+token; small ones are compared in full, and so are those that stay large after the last split, in
+tiles. Each run chooses other tokens, and runs repeat until a pair at the threshold is missed less
+often than the target recall allows; every further split asks for more runs.
 
 Sets with equal shingles are joined as one, so copies cost nothing. Buckets compare sketches and
 only name groups; then every pair of a group is checked on the whole shingle sets, in tiles
@@ -25,10 +26,12 @@ from roadcast.llm.texts import map_texts
 from roadcast.storage import checkpoint
 
 WORDS, SIMILARITY, RECALL = 5, 0.8, 0.9999
-#: Tokens in a sketch. Sketches estimate similarity to about 0.05; the margin is four times that.
-SKETCH, MARGIN = 64, 0.2
-#: Sets compared in one bucket; how often larger ones are split; sets on either side of a tile.
-BUCKET, SPLITS, TILE = 256, 4, 256
+#: Tokens in a sketch, one for every split of every run. Sketches estimate similarity to about 0.05; the margin is four times that.
+SKETCH, MARGIN = 76, 0.2
+#: Sets up to which a bucket is not split again; how often larger ones are split, and how often in the runs that all sets take part in.
+BUCKET, SPLITS, USUAL_SPLITS = 256, 4, 2
+#: Sets on either side of a tile, where whole sets and where sketches are compared.
+TILE, SKETCH_TILE = 256, 2048
 MEMORY = 200_000
 _rng = np.random.default_rng(20)
 _FACTORS = _rng.integers(0, 2**31, SKETCH, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -77,6 +80,23 @@ def groups_of(similar: np.ndarray) -> np.ndarray:
         group = least
 
 
+def groups_by_sketch(sketches: np.ndarray) -> np.ndarray:
+    """The connected group of each sketch, named by its first row, where links join sketches that look similar.
+
+    Rows that a group has reached are not compared with each other again, so that many near copies take few steps."""
+    group, left = np.arange(len(sketches)), np.arange(len(sketches))
+    while len(left):
+        first, left = left[0], left[1:]
+        reached, rest = [first], sketches[left]
+        while reached and len(left):
+            near = np.count_nonzero(rest == sketches[reached.pop()], axis=1) >= (SIMILARITY - MARGIN) * SKETCH
+            if near.any():
+                group[left[near]] = first
+                reached += left[near].tolist()
+                left, rest = left[~near], rest[~near]
+    return group
+
+
 def each_group(names: np.ndarray) -> list[np.ndarray]:
     """The row numbers of every group of equal names."""
     order = np.argsort(names, kind="stable")
@@ -90,8 +110,7 @@ def compare_buckets(rows: pa.Table) -> pa.Table:
     found: list[tuple[np.ndarray, np.ndarray]] = [(ids[:0], ids[:0])]
     for bucket in each_group(rows["bucket"].to_numpy()):
         bucket = bucket[np.argsort(ids[bucket])]
-        alike = np.stack([(sketches[bucket] == sketches[i]).mean(axis=1) >= SIMILARITY - MARGIN for i in bucket])
-        first = bucket[groups_of(alike)]
+        first = bucket[groups_by_sketch(sketches[bucket])]
         found.append((ids[bucket[first != bucket]], ids[first[first != bucket]]))
     return pa.table({"a": np.concatenate([f[0] for f in found]), "b": np.concatenate([f[1] for f in found])})
 
@@ -154,34 +173,51 @@ def components(edges: DataFrame) -> DataFrame:
 
 
 def may_belong(sets: DataFrame, batches: int) -> DataFrame:
-    """Links ``a, b`` between sets (``id``, ``sketch``) that share small buckets and look similar.
+    """Links ``a, b`` between sets (``id``, ``sketch``) that share buckets and look similar.
+
+    A pair meets in a run if it shares the tokens of all splits that its bucket goes through. The usual runs are
+    enough for pairs that two splits at most bring to a small bucket; sets that any run splits further take part
+    in as many more as the deepest bucket needs. Either kind of pair may be missed in half of the allowed cases."""
+    half = (1 + RECALL) / 2
+    usual, most = n_runs(USUAL_SPLITS, half), n_runs(SPLITS, half)
+    buckets, deep = split_buckets(sets, range(usual), most)
+    if deep is not None:
+        buckets += split_buckets(sets.join(deep.select("id").distinct(), "id", "left_semi"), range(usual, most), most)[0]
+    if not buckets:
+        return sets.select(F.col("id").alias("a"), F.col("id").alias("b")).limit(0)
+    rows = reduce(DataFrame.union, buckets).join(sets.select("id", "sketch"), "id")
+    return in_batches(rows, "bucket", batches).applyInArrow(compare_buckets, "a bigint, b bigint")
 
-    Each run splits by the sketch tokens of its own. Sets that are still together in a large bucket
-    after the last split are nearly alike; they are dealt to small buckets, anew in each run, so that
-    their links join all of them."""
-    runs = n_runs(2)
+
+def split_buckets(sets: DataFrame, runs: range, most: int) -> tuple[list[DataFrame], DataFrame | None]:
+    """Tables of ``id`` and ``bucket`` to compare in full, and the sets split more often than usual, if any.
+
+    Each run splits by the sketch tokens of its own, of ``most`` runs in all. A bucket that is large after the
+    last split becomes tiles, one for every two blocks of its sets, so that each pair still meets."""
     token = lambda i: F.substring("sketch", F.lit(4 * (i % SKETCH) + 1), F.lit(4))
-    paths = [F.array(*[F.xxhash64(F.lit(run), *[token(run + runs * level) for level in range(depth)]) for run in range(runs)])
+    paths = [F.array(*[F.xxhash64(F.lit(run), *[token(run + most * level) for level in range(depth)]) for run in runs])
              for depth in range(1, SPLITS + 1)]
-    left = sets.select("id", F.posexplode(F.arrays_zip(*[p.alias(f"p{i}") for i, p in enumerate(paths)])).alias("run", "path"))
-    left = left.select("id", "run", "path.*")
-    small = []
+    left = sets.select("id", F.explode(F.arrays_zip(*[p.alias(f"p{i}") for i, p in enumerate(paths)])).alias("path"))
+    left = left.select("id", "path.*")
+    buckets, deep = [], None
     for depth in range(SPLITS):
         path = f"p{depth}"
         together = checkpoint(left.join(left.groupBy(path).count().where("count > 1"), path))
         if not together.take(1):
             break
+        if depth == USUAL_SPLITS:
+            deep = together
+        buckets.append(together.where(F.col("count") <= BUCKET).select("id", F.col(path).alias("bucket")))
+        left = together.where(F.col("count") > BUCKET).drop("count")
         if depth == SPLITS - 1:
-            deal = F.pmod(F.xxhash64("id", "run"), F.ceil(F.col("count") / BUCKET * 2))
-            together = together.withColumn(path, F.when(F.col("count") <= BUCKET, F.col(path)).otherwise(F.xxhash64(path, deal)))
-            small.append(together.select("id", F.col(path).alias("bucket")))
-        else:
-            small.append(together.where(F.col("count") <= BUCKET).select("id", F.col(path).alias("bucket")))
-            left = together.where(F.col("count") > BUCKET).drop("count")
-    if not small:
-        return sets.select(F.col("id").alias("a"), F.col("id").alias("b")).limit(0)
-    buckets = reduce(DataFrame.union, small)
-    return in_batches(buckets.join(sets.select("id", "sketch"), "id"), "bucket", batches).applyInArrow(compare_buckets, "a bigint, b bigint")
+            blocks = F.ceil(F.col("count") / SKETCH_TILE).cast("int")
+            large = together.where(F.col("count") > BUCKET).select("id", path, blocks.alias("blocks"), F.pmod(F.xxhash64("id"), blocks).cast("int").alias("block"))
+            # a block meets each other one in a tile of both, and itself in any of them
+            other = F.when(F.col("blocks") == 1, F.array(F.lit(0))).otherwise(
+                F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda o: o != F.col("block")))
+            large = large.withColumn("other", F.explode(other))
+            buckets.append(large.select("id", F.xxhash64(path, F.least("block", "other"), F.greatest("block", "other")).alias("bucket")))
+    return buckets, deep
 
 
 def in_batches(rows: DataFrame, name: str, batches: int):

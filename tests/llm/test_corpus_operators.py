@@ -51,6 +51,21 @@ def test_near_duplicates_equal_brute_force(spark, monkeypatch):
     assert {r.doc_id for r in kept.collect()} == {*expected.values(), 900, 901, None}
 
 
+def test_short_pages_are_found_among_many_that_share_their_passage(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "BUCKET", 4)
+    monkeypatch.setattr(jaccard_join, "SKETCH_TILE", 5)  # so that large buckets span tiles
+    pick = random.Random(3)
+    words = lambda n: " ".join(f"w{pick.randrange(10**6)}" for _ in range(n))
+    rows, pairs = [], {}
+    for family in range(0, 6000, 1000):
+        passage = words(100)
+        rows += [(family + i, f"{passage} {words(100)}") for i in range(2, 300)]
+        rows += [(family + i, f"{passage} {words(10)}") for i in range(2)]  # 96 of 116 shingles are shared
+        pairs |= {family: family, family + 1: family}
+    got = jaccard_join.join_similar(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert {r.doc_id: r.class_id for r in got} == {i: pairs.get(i, i) for i, _ in rows}
+
+
 def test_repeated_passages_equal_brute_force(spark, monkeypatch):
     monkeypatch.setattr(suffix_dedup, "CELL_BYTES", 5_000)
     pick = random.Random(2)
