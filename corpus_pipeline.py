@@ -30,13 +30,18 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir:
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The same documents in an order that mixes the sources by their weights."""
-    return mixing.mix(docs, mixing.CORPUS_WEIGHTS, position="_position").orderBy("_position").drop("_position")
+    """The same documents with their ``position`` in an order that mixes the sources by their weights."""
+    return mixing.mix(docs, mixing.CORPUS_WEIGHTS).orderBy("position")
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Every document's token ids."""
-    return byte_bpe.encode_documents(docs, tokenizer_file("byte_bpe_50k.tiktoken"))
+    """Every document's token ids and ``position``, in the order of the mix.
+
+    Files are not read back in the order of their rows, so the position goes along with the id. Texts are
+    sorted before they are encoded: a sort reads its input twice."""
+    placed = docs.orderBy("position").select(F.struct("doc_id", "position").alias("doc_id"), "text")
+    encoded = byte_bpe.encode_documents(placed, tokenizer_file("byte_bpe_50k.tiktoken"))
+    return encoded.select("doc_id.doc_id", "n_tokens", "ids", "doc_id.position")
 
 
 STAGES = [
@@ -49,8 +54,10 @@ STAGES = [
 
 
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Apply all stages to the documents table; the stages' tables stay in the shared folder."""
+    """Apply all stages to the documents table; the stages' tables stay in the shared folder.
+
+    The result is sorted by ``position``, the place in the mix of sources."""
     docs, folder = spark.read.parquet(f"{tables_dir}/documents.parquet"), new_run_folder(spark, "corpus_pipeline")
     for i, (_, stage) in enumerate(STAGES):
         docs = write_table(stage(spark, docs, tables_dir), f"{folder}/{i}")
-    return docs
+    return docs.orderBy("position")

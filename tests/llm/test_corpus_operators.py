@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from roadcast.llm import jaccard_join, mixing, suffix_dedup, topk, url_filter
 
 
@@ -111,6 +112,19 @@ def test_mix_stays_within_a_block_of_the_weights(spark, monkeypatch):
     assert mixing.mix(docs.limit(0), {}).count() == 0
 
 
+def test_pipeline_result_keeps_the_order_of_the_mix(spark, monkeypatch):
+    docs = spark.createDataFrame([(i, f"text {i} " * (i % 50 * 20 + 1), f"src{i % 3}") for i in range(600)], "doc_id bigint, text string, source string")
+    monkeypatch.setattr(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[-2:])
+    monkeypatch.setattr(type(spark.read), "parquet", lambda self, path, read=type(spark.read).parquet: docs if path == "made up/documents.parquet" else read(self, path))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # so that the mix has several files
+    try:
+        got = corpus_pipeline.run(spark, "made up").collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    expected = mixing.mix(docs, mixing.CORPUS_WEIGHTS).orderBy("position").collect()
+    assert [(r.doc_id, r.position) for r in got] == [(r.doc_id, r.position) for r in expected]
+
+
 def test_one_period_keeps_every_deadline():
     weights = {"a": 5, "b": 3, "c": 3, "d": 1}
     order = mixing.one_period(weights)
