@@ -20,7 +20,7 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from roadcast.llm.texts import map_texts
 from roadcast.storage import checkpoint
@@ -267,9 +267,17 @@ def join_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
 
 def keep_first(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with one document of each class of near duplicates, the one with the smallest id."""
-    later = join_similar(docs, id_col, text_col).where("class_id <> doc_id").select(F.col("doc_id").alias(id_col))
-    return docs.join(later, id_col, "left_anti").select(*docs.columns)
+    """``docs`` with one document of each class of near duplicates, the one with the smallest id.
+
+    Rows without an id come after all others; for the comparison, each gets a large id made from its text.
+    Of rows that share both id and text, one stays."""
+    key = max(docs.columns, key=len) + "_key"  # longer than any other name, so that it cannot clash
+    made = F.lit(2**62) + F.shiftrightunsigned(F.xxhash64(F.col(text_col)), 2)
+    rows = docs.withColumn(key, F.coalesce(F.col(id_col).cast("bigint"), made))
+    later = join_similar(rows, key, text_col).where("class_id <> doc_id").select(F.col("doc_id").alias(key))
+    same = Window.partitionBy(key, text_col).orderBy(key)
+    kept = rows.join(later, key, "left_anti").withColumn(f"{key}_n", F.row_number().over(same))
+    return kept.where(F.col(f"{key}_n") == 1).select(*docs.columns)
 
 
 def corpus_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

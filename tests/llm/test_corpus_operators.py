@@ -49,7 +49,13 @@ def test_near_duplicates_equal_brute_force(spark, monkeypatch):
     assert (got[900].class_id, got[901].class_id, got[None].class_id) == (900, 901, None)
     kept = jaccard_join.keep_first(docs)
     assert kept.columns == docs.columns
-    assert {r.doc_id for r in kept.collect()} == {*expected.values(), 900, 901, None}
+    assert {r.doc_id for r in kept.collect()} == {*expected.values(), 900, 901}  # the row without an id is a copy of 902
+
+
+def test_repeated_rows_and_copies_without_an_id_are_kept_once(spark):
+    rows = [(1, "one text"), (1, "one text"), (1, "another text"), (2, "one text"), (None, "one text"), (None, "only here"), (None, "only here"), (3, None), (3, None)]
+    kept = jaccard_join.keep_first(spark.createDataFrame(rows, "doc_id int, text string"))
+    assert sorted(map(str, map(tuple, kept.collect()))) == sorted(map(str, [(1, "one text"), (1, "another text"), (None, "only here"), (3, None)]))
 
 
 def test_short_pages_are_found_among_many_that_share_their_passage(spark, monkeypatch):
