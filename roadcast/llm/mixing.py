@@ -12,6 +12,7 @@ set of remaining sources is worked out from the source counts; Spark places the
 from __future__ import annotations
 
 import json
+import math
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F, Window
@@ -21,6 +22,8 @@ from roadcast.operators.sizing import collect_bounded
 #: Rows that one numbering task sorts, on average; hot sources are numbered in many tasks.
 ROWS_PER_TASK = 20_000
 MAX_SOURCES = 10_000
+#: Slots after which the order of fractional weights must repeat.
+MAX_PERIOD = 100_000
 _PHASES = "array<struct<source:string,phases:array<struct<first:bigint,slot:bigint,period:bigint,slots:array<bigint>>>>>"
 
 
@@ -60,13 +63,18 @@ def phases(blocks: dict[str, int], weights: dict[str, int]) -> dict[str, list[di
 
 
 def whole_weights(weights: dict[str, float], sources: list[str], default: float) -> dict[str, int]:
-    """Weights as small whole numbers in the same proportions, to a thousandth of the largest."""
-    given = {s: Fraction(weights.get(s, default)) for s in sources}
+    """Weights as whole numbers in exactly the same proportions; 0.1 counts as a tenth, as it is written."""
+    given = {s: Fraction(str(weights.get(s, default))) for s in sources}
     if min(given.values()) <= 0:
         raise ValueError("weights must be above zero")
     if all(w.denominator == 1 for w in given.values()):
         return {s: int(w) for s, w in given.items()}
-    return {s: max(1, round(1000 * w / max(given.values()))) for s, w in given.items()}
+    scale = math.lcm(*(w.denominator for w in given.values()))
+    whole = {s: int(w * scale) for s, w in given.items()}
+    shared = math.gcd(*whole.values())
+    if sum(whole.values()) // shared > MAX_PERIOD:
+        raise ValueError(f"the order of these weights repeats only after more than {MAX_PERIOD} slots; give them fewer digits")
+    return {s: w // shared for s, w in whole.items()}
 
 
 def mix(docs: DataFrame, weights: dict[str, float], default_weight: float = 1, block_rows: int = 16,

@@ -139,6 +139,15 @@ def test_one_period_keeps_every_deadline():
             assert abs(order[:t].count(source) - t * w / len(order)) < 1
 
 
+def test_fractional_weights_are_exact():
+    whole = lambda *weights: [*mixing.whole_weights(dict(zip("abc", weights)), [*"abc"[:len(weights)]], 1).values()]
+    assert whole(0.7, 0.2, 0.1) == [7, 2, 1]
+    assert whole(1, 0.0001) == [10_000, 1]
+    assert whole(4, 3, 2) == [4, 3, 2]
+    with pytest.raises(ValueError, match="fewer digits"):
+        whole(1 / 3, 0.5)
+
+
 @pytest.mark.parametrize("scale", [1.0, 1e6])
 def test_top_k_equals_brute_force(spark, monkeypatch, scale):
     monkeypatch.setattr(topk, "VECTOR_BLOCK", 60)
