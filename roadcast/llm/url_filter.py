@@ -103,6 +103,9 @@ def judge_urls(pages: DataFrame, rules: DataFrame, unwanted: DataFrame | None =
                        F.when(F.col("best.is_rule"), F.col("best.rule")).alias("rule"), F.coalesce("best.verdict", F.lit(default)).alias("verdict"))
 
 
-def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Judge the url of every crawled page by the host rules, and by the unwanted hosts where no rule covers it."""
-    return judge_urls(spark.read.parquet(f"{tables_dir}/pages.parquet"), spark.sql(HOST_RULES), spark.sql(UNWANTED_HOSTS))
+def page_verdicts(spark: SparkSession, tables_dir: str, unwanted: DataFrame | None = None) -> DataFrame:
+    """Judge the url of every crawled page by the host rules, and by ``unwanted`` (``host``, ``path``) where no rule covers it.
+
+    Without a table of unwanted urls, the short list of this module holds; it covers example hosts only."""
+    unwanted = spark.sql(UNWANTED_HOSTS) if unwanted is None else unwanted
+    return judge_urls(spark.read.parquet(f"{tables_dir}/pages.parquet"), spark.sql(HOST_RULES), unwanted)

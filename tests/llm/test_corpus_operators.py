@@ -184,6 +184,12 @@ def test_url_rules(spark):
     assert {r.verdict for r in url_filter.judge_urls(pages, spark.sql(url_filter.HOST_RULES).limit(0)).collect()} == {"allow"}
 
 
+def test_pages_are_judged_by_a_given_list(spark, tmp_path):
+    spark.createDataFrame([(1, "http://a.bad.test/x"), (2, "http://good.test/")], "page_id int, url string").write.parquet(f"{tmp_path}/pages.parquet")
+    listed = spark.createDataFrame([("bad.test", "/")], "host string, path string")
+    assert {r.page_id: r.verdict for r in url_filter.page_verdicts(spark, str(tmp_path), listed).collect()} == {1: "block", 2: "allow"}
+
+
 def test_empty_corpus(spark):
     none = spark.createDataFrame([], "doc_id bigint, text string")
     assert jaccard_join.join_similar(none).count() == suffix_dedup.mark_repeats(none).count() == suffix_dedup.remove_repeats(none).count() == 0
