@@ -12,7 +12,7 @@ import base64
 import re
 from functools import lru_cache
 from hashlib import sha256
-from itertools import chain
+from itertools import chain, islice
 
 import numpy as np
 import regex
@@ -30,7 +30,21 @@ NONE = np.int32(2**31 - 1)
 #: Widths of the matrices; longer pieces are encoded one at a time.
 WIDTHS = (4, 8, 12, 16, 24, 32, 64)
 #: Cells of one matrix, and pieces remembered by one worker: memory bounds only.
-MATRIX_CELLS, MEMORY = 1_000_000, 250_000
+MATRIX_CELLS, MEMORY = 1_000_000, 500_000
+
+
+class PieceNumbers(dict):
+    """A number for every piece; one not seen before gets the next."""
+
+    def __missing__(self, piece: str) -> int:
+        number = self[piece] = len(self)
+        return number
+
+
+def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The places ``start`` to ``start + size`` of every range, one range after the other."""
+    ends = np.cumsum(sizes)
+    return np.repeat(starts - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)
 
 
 class PairRanks:
@@ -80,13 +94,18 @@ class ByteBpe:
         self.token = {rank: token for token, rank in ranks.items()}
         self.byte_id = np.array([ranks[bytes([b])] for b in range(256)], dtype=np.int32)
         self.pair_rank = PairRanks(ranks)
-        self.known: dict[str, bytes] = {}
+        self.forget()
 
-    def merge_rows(self, raw: np.ndarray, lengths: np.ndarray) -> list[bytes]:
+    def forget(self) -> None:
+        self.numbers = PieceNumbers()
+        self.starts, self.sizes, self.ids = np.empty(0, np.int64), np.empty(0, np.int32), np.empty(0, "<u4")
+
+    def merge_rows(self, raw: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Encode the rows of ``raw`` (bytes padded to one width); a round merges one pair a row.
 
-        The matrices are held by column, so that closing a gap moves whole columns."""
-        out: list[bytes] = [b""] * len(raw)
+        Returns a matrix of ids and how many of each row count. The matrices are held by column,
+        so that closing a gap moves whole columns."""
+        out, sizes = np.zeros(raw.shape, "<u4"), np.zeros(len(raw), np.int32)
         row, lengths = np.arange(len(raw)), lengths.astype(np.int32)
         ids = np.ascontiguousarray(self.byte_id[raw].T)
         rank = self.pair_rank(ids[:-1], ids[1:])
@@ -95,9 +114,8 @@ class ByteBpe:
             best = rank.min(axis=0)
             done = best == NONE
             if 4 * np.count_nonzero(done) >= len(row):  # compaction: finished rows leave, the rest may be narrower
-                lines = np.ascontiguousarray(ids[:, done].T).astype("<u4")
-                for r, line, n in zip(row[done].tolist(), lines, lengths[done].tolist()):
-                    out[r] = line[:n].tobytes()
+                out[row[done], :len(ids)] = ids[:, done].T
+                sizes[row[done]] = lengths[done]
                 keep = ~done
                 row, lengths, best = row[keep], lengths[keep], best[keep]
                 if not len(row):
@@ -126,9 +144,9 @@ class ByteBpe:
                 rank[first, line] = self.pair_rank(ids[first, line], ids[first + 1, line])
                 inside = ends[1] < len(rank)
                 rank[ends[1][inside], ends[0][inside]] = NONE
-        return out
+        return out, sizes
 
-    def merge_long(self, piece: bytes) -> bytes:
+    def merge_long(self, piece: bytes) -> np.ndarray:
         """Encode one long piece: a round merges every occurrence of the minimum pair,
         from the left. That equals single merges, as a merge yields only later ranks."""
         ids = self.byte_id[np.frombuffer(piece, np.uint8)]
@@ -143,7 +161,7 @@ class ByteBpe:
             at = at[(np.arange(len(at)) - first) % 2 == 0]
             ids[at] = best
             ids = np.delete(ids, at + 1)
-        return ids.astype("<u4").tobytes()
+        return ids
 
     def split(self, text: str) -> list[str]:
         """The pieces that are encoded one by one."""
@@ -154,32 +172,53 @@ class ByteBpe:
         return self.split_latin(text)
 
     def learn(self, pieces: list[str]) -> None:
-        """Encode ``pieces`` and remember their ids."""
-        by_width: dict[int, list[tuple[str, bytes]]] = {width: [] for width in WIDTHS}
-        fitting = [next(w for w in WIDTHS if n <= w) for n in range(WIDTHS[-1] + 1)]
-        for piece in pieces:
-            raw = piece.encode("utf-8", "replace")
-            if (whole := self.ranks.get(raw)) is not None:
-                self.known[piece] = whole.to_bytes(4, "little")
-            elif len(raw) > WIDTHS[-1]:
-                self.known[piece] = self.merge_long(raw)
-            else:
-                by_width[fitting[len(raw)]].append((piece, raw))
-        for width, rows in by_width.items():
+        """Encode ``pieces``, the last ones numbered, and remember their ids."""
+        raw = [p.encode("utf-8", "replace") for p in pieces]
+        whole = np.fromiter((self.ranks.get(r, -1) for r in raw), np.int64, len(raw))
+        lengths = np.fromiter(map(len, raw), np.int64, len(raw))
+        text, at = np.frombuffer(b"".join(raw), np.uint8), np.cumsum(lengths) - lengths
+        sizes = np.ones(len(raw), np.int32)
+        groups = [(np.flatnonzero(whole >= 0), whole[whole >= 0][:, None])]
+        narrower = 0
+        for width in WIDTHS:
+            rows = np.flatnonzero((whole < 0) & (lengths > narrower) & (lengths <= width))
+            narrower = width
             for start in range(0, len(rows), MATRIX_CELLS // width):
                 part = rows[start:start + MATRIX_CELLS // width]
-                raw = np.frombuffer(b"".join(r.ljust(width, b"\0") for _, r in part), np.uint8).reshape(-1, width)
-                lengths = np.array([len(r) for _, r in part])
-                self.known.update(zip((p for p, _ in part), self.merge_rows(raw, lengths)))
+                cells = np.minimum(at[part][:, None] + np.arange(width), len(text) - 1)
+                ids, sizes[part] = self.merge_rows(text[cells], lengths[part])
+                groups.append((part, ids))
+        for i in np.flatnonzero((whole < 0) & (lengths > WIDTHS[-1])):
+            ids = self.merge_long(raw[i])
+            sizes[i] = len(ids)
+            groups.append((np.array([i]), ids[None]))
+        starts = np.cumsum(sizes, dtype=np.int64) - sizes
+        found = np.empty(int(sizes.sum()), "<u4")
+        for part, ids in groups:
+            column = np.arange(ids.shape[1])
+            used = column < sizes[part][:, None]
+            found[(starts[part][:, None] + column)[used]] = ids[used]
+        self.starts = np.concatenate([self.starts, starts + len(self.ids)])
+        self.sizes = np.concatenate([self.sizes, sizes])
+        self.ids = np.concatenate([self.ids, found])
+
+    def encode_flat(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, one text after the other, and where each text's ids begin and the last ones end."""
+        pieces = [self.split(text) for text in texts]
+        if len(self.numbers) > MEMORY:
+            self.forget()
+        before, n = len(self.numbers), np.cumsum([0, *map(len, pieces)])
+        number = np.fromiter(map(self.numbers.__getitem__, chain.from_iterable(pieces)), np.int64, n[-1])
+        if new := len(self.numbers) - before:
+            self.learn([*islice(reversed(self.numbers), new)][::-1])
+        sizes = self.sizes[number]
+        return self.ids[ranges(self.starts[number], sizes)], np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])[n]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
-        pieces = [self.split(text) for text in texts]
-        if len(self.known) > MEMORY:
-            self.known.clear()
-        self.learn([p for p in set(chain.from_iterable(pieces)) if p not in self.known])
-        known = self.known.__getitem__
-        return [b"".join(map(known, p)) for p in pieces]
+        ids, cuts = self.encode_flat(texts)
+        ids = ids.tobytes()
+        return [ids[4 * a:4 * b] for a, b in zip(cuts.tolist(), cuts[1:].tolist())]
 
     def decode(self, ids: bytes) -> bytes:
         """The bytes that the ids stand for."""

@@ -120,9 +120,9 @@ def pack_documents(docs: DataFrame, ranks_file: bytes, length: int = 2048, pad:
         for batch in batches:
             ids, texts = batch.column(0).to_pylist(), batch.column(1).to_pylist()
             for a, b in slices(texts):
-                tokens = [np.frombuffer(t, "<u4") for t in load(ranks_file).encode(texts[a:b])]
-                pool += zip(ids[a:b], tokens)
-                size += sum(map(len, tokens))
+                tokens, cuts = load(ranks_file).encode_flat(texts[a:b])
+                pool += zip(ids[a:b], np.split(tokens, cuts[1:-1]))
+                size += len(tokens)
                 if size >= POOL_TOKENS:
                     yield packed()
                     pool, size = [], 0
