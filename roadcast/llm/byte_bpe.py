@@ -18,6 +18,7 @@ import numpy as np
 import regex
 from pyspark.sql import DataFrame
 
+from roadcast.llm.arrays import ranges
 from roadcast.llm.texts import map_texts, tokenizer_file
 
 #: Letters with a leading space, digits, other signs, spaces, English contractions.
@@ -41,12 +42,6 @@ class PieceNumbers(dict):
         return number
 
 
-def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """The places ``start`` to ``start + size`` of every range, one range after the other."""
-    ends = np.cumsum(sizes)
-    return np.repeat(starts - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)
-
-
 class PairRanks:
     """Rank of the token that two adjacent tokens form, by open addressing."""
 
