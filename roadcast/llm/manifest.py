@@ -28,7 +28,7 @@ from roadcast.storage import new_run_folder, write_table
 FANOUT, HEIGHT = 8, 4
 _STEPS = "array<struct<left:string,right:string>>"
 _STEPS_TYPE = pa.list_(pa.struct([("left", pa.string()), ("right", pa.string())]))
-_BLOCK = "tree string, block bigint, whole boolean, n_leaves int, levels int, nodes binary, digest string"
+_BLOCK = "tree string, block bigint, total bigint, whole boolean, n_leaves int, levels int, nodes binary, digest string"
 
 
 def row_digest(columns: list[str]) -> Column:
@@ -111,31 +111,33 @@ def _grow_block(rows: pa.Table, height: int) -> pa.Table:
     while levels <= height and FANOUT ** (levels - 1) < total:
         levels += 1
     tree = Subtree.grow(rows["digest"].to_pylist(), levels)
-    return pa.table({"tree": rows["tree"][:1], "block": [first // FANOUT**height], "whole": [total <= FANOUT**height],
+    return pa.table({"tree": rows["tree"][:1], "block": [first // FANOUT**height], "total": [total], "whole": [total <= FANOUT**height],
                      "n_leaves": pa.array([len(rows)], pa.int32()), "levels": pa.array([levels], pa.int32()),
                      "nodes": [tree.pack()], "digest": [tree.nodes[0]]})
 
 
 def _numbered(rows: DataFrame, order: list[str], path: str) -> DataFrame:
-    """``rows`` with their ``position`` in their ``tree`` by ``order``; a large tree is numbered in many tasks."""
+    """``rows`` with their ``position`` in their ``tree`` by ``order`` and its ``total``; a large tree is numbered in many tasks."""
     rows = write_table(rows.repartitionByRange("tree", *order).sortWithinPartitions("tree", *order)
                        .withColumn("row", F.monotonically_increasing_id()), path).withColumn("part", F.shiftright("row", 33))
-    before = Window.partitionBy("tree").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    tree = Window.partitionBy("tree")
+    before = tree.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     parts = rows.groupBy("tree", "part").agg(F.min("row").alias("first"), F.count(F.lit(1)).alias("n"))
-    parts = parts.select("tree", "part", (F.coalesce(F.sum("n").over(before), F.lit(0)) - F.col("first")).alias("shift"))
+    parts = parts.select("tree", "part", (F.coalesce(F.sum("n").over(before), F.lit(0)) - F.col("first")).alias("shift"),
+                         F.sum("n").over(tree).alias("total"))
     return rows.join(parts, ["tree", "part"]).withColumn("position", F.col("row") + F.col("shift")).drop("part", "row", "shift")
 
 
 def _grow(nodes: DataFrame, height: int, path: str) -> list[DataFrame]:
-    """The blocks of each level over ``nodes`` (``tree, position, digest``), leaves first."""
+    """The blocks of each level over ``nodes`` (``tree, position, total, digest``), leaves first."""
     levels: list[DataFrame] = []
     while not levels or not nodes.isEmpty():
-        total = nodes.groupBy("tree").agg((F.max("position") + 1).alias("total"))
-        block = F.floor(F.col("position") / FANOUT**height)
-        blocks = (nodes.select("tree", "position", "digest").join(total, "tree")
-                  .groupBy("tree", block.alias("block")).applyInArrow(lambda rows: _grow_block(rows, height), _BLOCK))
+        block = F.floor(F.col("position") / FANOUT**height).alias("block")
+        blocks = (nodes.select("tree", "position", "total", "digest").groupBy("tree", block)
+                  .applyInArrow(lambda rows: _grow_block(rows, height), _BLOCK))
         levels.append(write_table(blocks, f"{path}/{len(levels)}"))
-        nodes = levels[-1].where(~F.col("whole")).select("tree", F.col("block").alias("position"), "digest")
+        nodes = levels[-1].where(~F.col("whole")).select(
+            "tree", F.col("block").alias("position"), F.ceil(F.col("total") / FANOUT**height).alias("total"), "digest")
     return levels
 
 
@@ -213,7 +215,7 @@ def record(docs: DataFrame, columns: list[str], partition_col: str, id_col: str,
     top = _grow(subroots, height, f"{folder}/top")
     no_steps = _roots(top).select("tree", F.col("digest").alias("root"), F.array().cast(_STEPS).alias("above"))
     above = _leaf_steps(_with_steps(top, no_steps.drop("root"), height), height)
-    roots = (subroots.join(above, ["tree", "position"]).join(no_steps.drop("above"), "tree")
+    roots = (subroots.drop("total").join(above, ["tree", "position"]).join(no_steps.drop("above"), "tree")
              .select(F.col("name").alias("tree"), F.col("digest").alias("subroot"), "root", "above"))
     roots = write_table(roots, f"{folder}/roots")
     blocks = _with_steps(levels, roots.select("tree", "above"), height)
@@ -232,7 +234,7 @@ def verify(docs: DataFrame, manifest: Manifest, id_col: str) -> DataFrame:
     received = docs.select(F.col(id_col).alias("id"), _tree(manifest.partition_col).alias("tree"), row_digest(manifest.columns).alias("now"))
     received = received.withColumn("key", _key("id", "now")).withColumn("copy", _copy(["tree", "now"])).drop("tree")
     leaves = manifest.leaves.withColumn("key", _key("id", "digest")).withColumn("copy", _copy(["tree", "digest"]))
-    rows = received.join(leaves.drop("id"), ["key", "copy"], "left").select(
+    rows = received.join(leaves.drop("id", "total"), ["key", "copy"], "left").select(
         "id", "now", "tree", F.floor(F.col("position") / block_leaves).alias("block"), "position", F.col("digest").alias("leaf"))
     id_type = rows.schema["id"].dataType.simpleString()
 
