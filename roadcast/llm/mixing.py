@@ -11,8 +11,10 @@ set of remaining sources is worked out from the source counts; Spark places the
 
 from __future__ import annotations
 
+import heapq
 import json
 import math
+from collections import defaultdict
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F, Window
@@ -22,53 +24,59 @@ from roadcast.operators.sizing import collect_bounded
 #: Rows that one numbering task sorts, on average; hot sources are numbered in many tasks.
 ROWS_PER_TASK = 20_000
 MAX_SOURCES = 10_000
-#: Slots after which the order of fractional weights must repeat.
-MAX_PERIOD = 100_000
+#: Slots after which the order of the sources must repeat.
+MAX_PERIOD = 1_000_000
 _PHASES = "array<struct<source:string,phases:array<struct<first:bigint,slot:bigint,period:bigint,slots:array<bigint>>>>>"
 
 
-def one_period(weights: dict[str, int]) -> list[str]:
-    """The source that runs in each slot of a period, earliest deadline first."""
-    total, done, order = sum(weights.values()), dict.fromkeys(weights, 0), []
-    for slot in range(total):
-        released = [s for s, w in weights.items() if done[s] < w and done[s] * total // w <= slot]
-        source = min(released, key=lambda s: (-(-(done[s] + 1) * total // weights[s]), s))
-        done[source] += 1
+def one_period(weights: dict[str, int], slots: int | None = None) -> list[str]:
+    """The source that runs in each slot of a period (or of its first ``slots``), earliest deadline first."""
+    total, order = sum(weights.values()), []
+    ready: list[tuple[int, str, int]] = []
+    released = defaultdict(list, {0: [(-(-total // w), s, 0) for s, w in weights.items()]})
+    for slot in range(total if slots is None else min(slots, total)):
+        for block in released.pop(slot, ()):
+            heapq.heappush(ready, block)
+        _, source, k = heapq.heappop(ready)
         order.append(source)
+        w, k = weights[source], k + 1
+        if k < w:
+            released[max(slot + 1, k * total // w)].append((-(-(k + 1) * total // w), source, k))
     return order
 
 
 def phases(blocks: dict[str, int], weights: dict[str, int]) -> dict[str, list[dict]]:
-    """Per source, the stretches of the schedule between two moments at which a source runs out.
+    """Per source, the stretches of the schedule; a new one begins when a source's turn comes that has run out.
 
     ``first`` is the source's first block in it, ``slot`` the stretch's first slot, ``slots``
-    the source's slots within a period."""
+    the source's slots within a period. No slots are worked out beyond the stretch's end."""
     out: dict[str, list[dict]] = {s: [] for s in blocks}
-    used, start = dict.fromkeys(blocks, 0), 0
-    while left := {s: blocks[s] - used[s] for s in blocks if blocks[s] > used[s]}:
-        order = one_period({s: weights[s] for s in left})
-        for s in left:
-            out[s].append({"first": used[s], "slot": start, "period": len(order),
-                           "slots": [i for i, other in enumerate(order) if other == s]})
-        rounds = min(n // weights[s] for s, n in left.items())
-        for s in left:
-            used[s] += rounds * weights[s]
-        start += rounds * len(order)
-        for s in order:
-            if used[s] == blocks[s]:
-                break
-            used[s] += 1
-            start += 1
+    left, start = {s: n for s, n in blocks.items() if n}, 0
+    while left:
+        shared = math.gcd(*(weights[s] for s in left))
+        share = {s: weights[s] // shared for s in left}
+        rounds = min(n // share[s] for s, n in left.items())
+        order = one_period(share, None if rounds else sum(left.values()) + 1)
+        rest = {s: n - rounds * share[s] for s, n in left.items()}
+        more = 0
+        while more < len(order) and rest[order[more]]:
+            rest[order[more]] -= 1
+            more += 1
+        slots = defaultdict(list)
+        for i, s in enumerate(order if rounds else order[:more]):
+            slots[s].append(i)
+        for s in slots:
+            out[s].append({"first": blocks[s] - left[s], "slot": start, "period": sum(share.values()), "slots": slots[s]})
+        start += rounds * len(order) + more
+        left = {s: n for s, n in rest.items() if n}
     return out
 
 
 def whole_weights(weights: dict[str, float], sources: list[str], default: float) -> dict[str, int]:
-    """Weights as whole numbers in exactly the same proportions; 0.1 counts as a tenth, as it is written."""
+    """Weights as the smallest whole numbers in exactly the same proportions; 0.1 counts as a tenth, as it is written."""
     given = {s: Fraction(str(weights.get(s, default))) for s in sources}
     if min(given.values()) <= 0:
         raise ValueError("weights must be above zero")
-    if all(w.denominator == 1 for w in given.values()):
-        return {s: int(w) for s, w in given.items()}
     scale = math.lcm(*(w.denominator for w in given.values()))
     whole = {s: int(w * scale) for s, w in given.items()}
     shared = math.gcd(*whole.values())
@@ -124,6 +132,5 @@ CORPUS_WEIGHTS = {"src0": 4, "src1": 3, "src2": 2}
 
 
 def corpus_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The place of every document in the training mix: ``doc_id, source, position``."""
-    docs = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "source")
-    return mix(docs, CORPUS_WEIGHTS)
+    """Every document with its ``position`` in the training mix."""
+    return mix(spark.read.parquet(f"{tables_dir}/documents.parquet"), CORPUS_WEIGHTS)

@@ -139,6 +139,51 @@ def test_one_period_keeps_every_deadline():
             assert abs(order[:t].count(source) - t * w / len(order)) < 1
 
 
+def slot_by_slot(blocks: dict[str, int], weights: dict[str, int]) -> list[tuple[str, int]]:
+    """The schedule worked out one slot at a time; it starts anew when a source's turn comes that has run out."""
+    out, used = [], dict.fromkeys(blocks, 0)
+    while left := {s: weights[s] for s in blocks if used[s] < blocks[s]}:
+        total, done, slot = sum(left.values()), dict.fromkeys(left, 0), 0
+        while True:
+            released = [s for s, w in left.items() if done[s] * total // w <= slot]
+            source = min(released, key=lambda s: (-(-(done[s] + 1) * total // left[s]), s))
+            if used[source] == blocks[source]:
+                break
+            out.append((source, used[source]))
+            done[source] += 1
+            used[source] += 1
+            slot += 1
+    return out
+
+
+def scheduled(plan: dict[str, list[dict]], blocks: dict[str, int]) -> list[tuple[str, int]]:
+    slots = {}
+    for source, stretches in plan.items():
+        for block in range(blocks[source]):
+            stretch = [p for p in stretches if p["first"] <= block][-1]
+            rounds, at = divmod(block - stretch["first"], len(stretch["slots"]))
+            slots[stretch["slot"] + rounds * stretch["period"] + stretch["slots"][at]] = (source, block)
+    assert sorted(slots) == [*range(sum(blocks.values()))]
+    return [slots[i] for i in sorted(slots)]
+
+
+def test_schedule_equals_one_worked_out_slot_by_slot():
+    pick = random.Random(9)
+    for _ in range(200):
+        sources = [f"s{i}" for i in range(pick.randrange(1, 9))]
+        blocks = {s: pick.randrange(0, 40) for s in sources}
+        weights = {s: pick.choice([1, 1, 2, 3, 6, 10, 50]) for s in sources}
+        assert scheduled(mixing.phases(blocks, weights), blocks) == slot_by_slot(blocks, weights)
+
+
+def test_many_sources_and_large_weights_are_scheduled():
+    pick = random.Random(10)
+    blocks = {f"site{i}": int(pick.paretovariate(1)) for i in range(10_000)}  # as sites differ in size
+    plan = mixing.phases(blocks, dict.fromkeys(blocks, 1))
+    assert sum(map(len, plan.values())) < 500_000
+    assert mixing.whole_weights({"a": 500_000, "b": 500_000}, ["a", "b"], 1) == {"a": 1, "b": 1}
+
+
 def test_fractional_weights_are_exact():
     whole = lambda *weights: [*mixing.whole_weights(dict(zip("abc", weights)), [*"abc"[:len(weights)]], 1).values()]
     assert whole(0.7, 0.2, 0.1) == [7, 2, 1]
