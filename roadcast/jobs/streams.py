@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadcast.jobs.ingest import SCAN_READINGS_CSV_SQL
 from roadcast.jobs.profile import REPORT_DIGITS, WEEKDAY_HOUR_PROFILE_SQL
-from roadcast.jobs.sqlparts import PARSED_INCIDENTS_CTE, WEEKDAY_NAME_SQL
+from roadcast.jobs.sqlparts import PARSED_INCIDENTS_CTE, WEEKDAY_NAME_SQL, typed_readings_sql
 from roadcast.sources import tables
 from roadcast.storage import new_run_folder
 from roadcast.streaming.incremental import DeliveryIngest
 from roadcast.streaming.profile_stream import run_incident_count_stream, run_profile_stream
+from roadcast.streaming.version_history import VersionHistory
 
 STREAMING_WEEKDAY_HOUR_PROFILE_SQL = WEEKDAY_HOUR_PROFILE_SQL
 
@@ -24,6 +25,21 @@ FROM parsed_incidents WHERE event_time IS NOT NULL GROUP BY 1, 2, 3 ORDER BY 1,
 INCREMENTAL_OBJECT_INGEST_SQL = SCAN_READINGS_CSV_SQL.replace(
     "SELECT StationName,", "SELECT object_name, StationName,", 1)
 
+_VERSION_FIELDS = "StationName, StationLocation, DateTime, RoadSurfaceTemperature, AirTemperature"
+
+READINGS_VERSION_HISTORY_SQL = f"""
+WITH delivered AS (
+  SELECT * FROM ({typed_readings_sql("csv_lines")}) WHERE reject IS NULL AND RecordId IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY RecordId, delivered_at, object_name ORDER BY line_no DESC) = 1
+), compared AS (
+  SELECT *, row({_VERSION_FIELDS}) AS fields, lag(row({_VERSION_FIELDS})) OVER in_order AS before, row_number() OVER in_order AS n
+  FROM delivered WINDOW in_order AS (PARTITION BY RecordId ORDER BY delivered_at, object_name)
+), opened AS (SELECT * FROM compared WHERE n = 1 OR fields IS DISTINCT FROM before)
+SELECT RecordId, CAST(row_number() OVER in_order AS INTEGER) AS version_no, {_VERSION_FIELDS}, object_name,
+       delivered_at AS valid_from, lead(delivered_at) OVER in_order AS valid_to
+FROM opened WINDOW in_order AS (PARTITION BY RecordId ORDER BY delivered_at, object_name)
+"""
+
 
 def _stream_path(tables_dir: str, name: str) -> str:
     """A table's path as a pattern: a stream takes a folder of files or a single file only through one."""
@@ -50,3 +66,11 @@ def incremental_object_ingest(spark: SparkSession, tables_dir: str, deliveries_p
     ingest = DeliveryIngest(spark, new_run_folder(spark, "incremental_object_ingest"))
     ingest.run_all(tables.csv_lines(spark, tables_dir), deliveries_per_run)
     return ingest.table()
+
+
+def readings_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of each delivered reading with the time for which it was valid, kept as a table that later
+    deliveries continue."""
+    history = VersionHistory(spark, new_run_folder(spark, "readings_version_history"))
+    history.extend(tables.csv_lines(spark, tables_dir))
+    return history.table()

@@ -153,13 +153,13 @@ def read_csv_objects(spark: SparkSession, paths: list[str] | str, root: str | No
     """Read CSV files as delivered lines: ``object_name, delivered_at, line_no, line``.
 
     Files are read as splittable text, so one large object is spread over many
-    tasks. ``line_no`` is therefore null; the header is recognised by its text
+    tasks. A path may also be a folder of parts, each with the header. ``line_no`` is null; the header is recognised by its text
     instead (a header line never types, so typed rows are the same either way).
     ``object_name`` is the path relative to ``root`` (the full path without one) and
     ``delivered_at`` the file's modification time. Hadoop settings such as
     ``fs.s3a.*`` passed in ``options`` apply to this read only.
     """
-    reader = spark.read.options(**(options or {}))
+    reader = spark.read.options(recursiveFileLookup=True, **(options or {}))
     files = reader.text(paths if isinstance(paths, list) else [paths])
     path = F.col("_metadata.file_path")
     name = path if root is None else F.regexp_replace(
