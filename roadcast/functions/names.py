@@ -13,5 +13,9 @@ def station_key(name: str | Column) -> Column:
     Readings spell names with stray case and spacing; the station list is unique
     under this key, so it joins readings to stations without double matches.
     """
-    trimmed = F.regexp_replace(col(name), r"^\s+|\s+$", "")
-    return F.lower(F.regexp_replace(trimmed, r"\s+", " "))
+    name = col(name)
+    trimmed = F.regexp_replace(name, r"^\s+|\s+$", "")
+    tidy = ~name.startswith(" ") & ~name.endswith(" ")  # most names are, and need no regular expression
+    for spaces in ("  ", "\t", "\n", "\x0b", "\f", "\r"):
+        tidy = tidy & ~name.contains(spaces)
+    return F.lower(F.when(tidy, name).otherwise(F.regexp_replace(trimmed, r"\s+", " ")))

@@ -14,6 +14,7 @@ from roadcast.functions.timekeys import hour_of, iso_dow, minutes_between, parse
 from roadcast.jobs import streams
 from roadcast.operators.sequences import rolling_window_stats
 from roadcast.operators.stations import nearest_station, stations_within
+from roadcast.plans.incidents_geo import incidents_by_station
 from roadcast.plans.ingest import merge_readings_by_record
 from roadcast.storage import new_run_folder, write_table
 
@@ -38,6 +39,13 @@ def test_far_years_count_in_their_slot(spark):
     assert [r[0] is None for r in rows.select(parse_incident_time("t")).collect()] == [True] * 5 + [False]
 
 
+def test_far_years_count_by_station(spark):
+    stations = spark.createDataFrame([(1, 40.0, -90.0)], "station_id bigint, latitude double, longitude double")
+    incidents = spark.createDataFrame([("a", "1/2/300000 7:05", 40.0, -90.0), ("b", "1/1/2017 7:05", 40.0, -90.0)],
+                                      "event_id string, event_date string, latitude double, longitude double")
+    assert [tuple(r) for r in incidents_by_station(incidents, stations).collect()] == [(1, 7, 7, 2)]  # both are Sundays
+
+
 @pytest.mark.parametrize("zone", ["UTC", "America/Los_Angeles"])
 def test_elapsed_time_ignores_clock_changes(spark, zone):
     before = spark.conf.get("spark.sql.session.timeZone")
