@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
+#: Every executor holds a whole copy of what is broadcast.
+MAX_BROADCAST_BYTES = 256_000_000
+
 
 class TooLarge(ValueError):
     """A table meant to be small has more rows than its stated bound."""
@@ -21,8 +24,9 @@ def collect_bounded(df: DataFrame, max_rows: int, what: str) -> list:
     return rows
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
-    """Hint a broadcast when ``df`` has at most ``max_rows`` rows; otherwise leave the
-    choice to the planner (sort-merge, or adaptive execution's runtime switch)."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+def broadcast_if_small(df: DataFrame, max_rows: int, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Hint a broadcast when ``df`` has at most ``max_rows`` rows and ``max_bytes`` of text as JSON; otherwise leave
+    the choice to the planner (sort-merge, or adaptive execution's runtime switch)."""
+    size = F.octet_length(F.to_json(F.struct("*")))
+    rows, size = df.limit(max_rows + 1).agg(F.count(F.lit(1)), F.coalesce(F.sum(size), F.lit(0))).first()
+    return F.broadcast(df) if rows <= max_rows and size <= max_bytes else df

@@ -13,6 +13,7 @@ from roadcast.functions.csvline import split_fields
 from roadcast.functions.timekeys import hour_of, iso_dow, minutes_between, parse_incident_time
 from roadcast.jobs import streams
 from roadcast.operators.sequences import rolling_window_stats
+from roadcast.operators.sizing import broadcast_if_small
 from roadcast.operators.stations import nearest_station, stations_within
 from roadcast.plans.incidents_geo import incidents_by_station
 from roadcast.plans.ingest import merge_readings_by_record
@@ -39,6 +40,13 @@ def test_far_years_count_in_their_slot(spark):
     assert [r[0] is None for r in rows.select(parse_incident_time("t")).collect()] == [True] * 5 + [False]
 
 
+def test_few_but_long_rows_are_not_broadcast(spark):
+    rows = spark.range(3).select("id", F.repeat(F.lit("x"), 1000).alias("text"))
+    hinted = lambda df: "broadcast" in df._jdf.queryExecution().logical().toString()
+    assert hinted(broadcast_if_small(rows, 3)) and not hinted(broadcast_if_small(rows, 2))
+    assert not hinted(broadcast_if_small(rows, 3, max_bytes=2_000))
+
+
 def test_far_years_count_by_station(spark):
     stations = spark.createDataFrame([(1, 40.0, -90.0)], "station_id bigint, latitude double, longitude double")
     incidents = spark.createDataFrame([("a", "1/2/300000 7:05", 40.0, -90.0), ("b", "1/1/2017 7:05", 40.0, -90.0)],
