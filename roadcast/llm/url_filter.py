@@ -26,7 +26,7 @@ SELECT * FROM VALUES
   ('net', '/fr/', 'block')
 AS rules(host, path, verdict)
 """
-#: Hosts known for advertising, gambling and the like, under any of three top-level domains.
+#: Example names only, for trying the filter out; jobs on real pages pass a list of their own.
 UNWANTED_HOSTS = """
 SELECT concat(name, '.example.', tld) AS host, '/' AS path
 FROM VALUES ('ads-track'), ('adult-x'), ('casino-win'), ('cheap-pills'), ('free-bets'), ('spam-farm') AS names(name)
