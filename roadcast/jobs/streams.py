@@ -11,6 +11,8 @@ from roadcast.sources import tables
 from roadcast.storage import new_run_folder
 from roadcast.streaming.incremental import DeliveryIngest
 from roadcast.streaming.profile_stream import run_incident_count_stream, run_profile_stream
+from roadcast.streaming.report_revisions import ReportRevisions
+from roadcast.streaming.silent_stations import SilenceWatch
 from roadcast.streaming.version_history import VersionHistory
 
 STREAMING_WEEKDAY_HOUR_PROFILE_SQL = WEEKDAY_HOUR_PROFILE_SQL
@@ -74,3 +76,18 @@ def readings_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     history = VersionHistory(spark, new_run_folder(spark, "readings_version_history"))
     history.extend(tables.csv_lines(spark, tables_dir))
     return history.table()
+
+
+def silent_station_alarms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stations that fell silent for over six hours while others reported: when the alarm was raised and cleared."""
+    watch = SilenceWatch(tables.stations(spark, tables_dir), new_run_folder(spark, "silent_station_alarms"))
+    watch.follow(_stream_path(tables_dir, "csv_lines"))
+    return watch.alarms()
+
+
+def report_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each delivery changed the weekday-hour report, slot by slot. The log is kept as a table that later deliveries
+    continue, and gives the report after any delivery."""
+    revisions = ReportRevisions(spark, new_run_folder(spark, "report_revisions"), REPORT_DIGITS)
+    revisions.extend(tables.csv_lines(spark, tables_dir))
+    return revisions.log()

@@ -20,7 +20,8 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from roadcast.plans.ingest import readings_by_record
 from roadcast.sources.csv_objects import READINGS_PREFIX, objects_under
-from roadcast.storage import checkpoint, read_or_empty
+from roadcast.storage import read_or_empty
+from roadcast.streaming.run_tables import new_deliveries
 
 FIELDS = ["StationName", "StationLocation", "DateTime", "RoadSurfaceTemperature", "AirTemperature"]
 _VERSIONS = ("RecordId int, object_name string, valid_from timestamp_ntz, StationName string, StationLocation string, "
@@ -28,10 +29,6 @@ _VERSIONS = ("RecordId int, object_name string, valid_from timestamp_ntz, Statio
 _DELIVERIES = "object_name string, delivered_at timestamp_ntz, run string"
 
 
-class OutOfOrder(ValueError):
-    """A delivery came after later ones had been taken into the history."""
-
-
 class VersionHistory:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, folder.rstrip("/")
@@ -51,14 +48,10 @@ class VersionHistory:
         gets a new version only if a field differs from its current one; one that a delivery lacks keeps its version."""
         lines, taken = objects_under(lines, READINGS_PREFIX), self.deliveries()
         key = ["object_name", "delivered_at"]
-        new = checkpoint(lines.select(*key).distinct().join(taken, key, "left_anti"))
-        place = F.struct("delivered_at", "object_name")
-        n, first = new.agg(F.count(F.lit(1)), F.min(place)).first()
-        last = taken.agg(F.max(place)).first()[0]
+        new = new_deliveries(lines, taken.select(*key)).drop("n")
+        n = new.count()
         if n == 0:
             return 0
-        if last is not None and first < last:
-            raise OutOfOrder(f"{first.object_name} of {first.delivered_at} comes before {last.object_name} of {last.delivered_at}")
         fields = F.struct(*FIELDS)
         updates = (readings_by_record(lines.join(new, key, "left_semi")).withColumnRenamed("delivered_at", "valid_from")
                    .groupBy("RecordId", "valid_from", "object_name").agg(F.max_by(fields, "line_no").alias("fields"))

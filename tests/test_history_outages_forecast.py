@@ -12,7 +12,8 @@ from roadcast.plans.forecast import forecast_errors, forecast_road_temperature
 from roadcast.plans.outages import incidents_during_outages
 from roadcast.sources import tables
 from roadcast.storage import new_run_folder
-from roadcast.streaming.version_history import OutOfOrder, VersionHistory
+from roadcast.streaming.run_tables import OutOfOrder
+from roadcast.streaming.version_history import VersionHistory
 from tests.conftest import duck_rows, same_rows
 
 LINES = "object_name string, delivered_at timestamp_ntz, line_no bigint, line string"
