@@ -1,10 +1,12 @@
 """Exact top-k search by inner product, without random access.
 
 For a query, each dimension is a list of the vectors sorted by what they add to the
-score. All lists are read from the top to the same depth. What a vector's unread parts
-can add is bounded by the last value read (at most) and by the list's end (at least), so
-every vector has a lower and an upper score bound. Once no other vector's upper bound
-reaches the k-th lower bound, reading stops and the finalists' scores are resolved.
+score. All lists are read from the top to the same depth, step by step. An entry holds a
+vector's id, its component and its length. What a vector's unread parts can add is bounded
+twice: by the last value read and the list's end, and by the length that is left of the
+vector and of the query. So every vector has a lower and an upper score bound. Once few
+other vectors' upper bounds reach the k-th lower bound, reading stops and the scores of these
+finalists are resolved.
 
 Vectors and queries are cut into blocks of fixed size; each pair of blocks is a group of
 its own, and only k results a query leave it.
@@ -12,51 +14,82 @@ its own, and only k results a query leave it.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F, Window
 
-VECTOR_BLOCK, QUERY_BLOCK = 4096, 512
-#: Depths, as parts of the lists, at which bounds are compared.
-DEPTHS = (0.25, 0.6)
+VECTOR_BLOCK, QUERY_BLOCK = 8192, 8192
+#: Queries whose bounds are kept at a time.
+QUERIES_AT_ONCE = 256
+#: Depths, as parts of the lists, at which bounds are compared. Few vectors can be ruled out before.
+DEPTHS = (0.6, 0.7, 0.8, 0.9)
+#: Bounds are this much wider, as a part of the product of lengths, than worked out: far more than rounding can be off.
+SLACK = 1e-9
+
+
+class SortedLists:
+    """The lists of a block of vectors. Queries with a negative component read that list from its low end."""
+
+    def __init__(self, vectors: np.ndarray):
+        self.vectors = vectors.astype(np.float64)
+        order = np.argsort(self.vectors, axis=0, kind="stable")
+        self.values = np.take_along_axis(self.vectors, order, axis=0)
+        self.place = np.empty_like(order)
+        np.put_along_axis(self.place, order, np.arange(len(vectors))[:, None], axis=0)
+        self.squares = (self.vectors**2).sum(axis=1)[:, None]
+
+    def bounds(self, read: int, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The least and the greatest score each vector (row) can have for each query once ``read`` entries of every list are known."""
+        n, queries = len(self.vectors), queries.T
+        known = least = most = left_of_vector = left_of_query = 0.0
+        for seen, q, last, end in ((self.place >= n - read, np.maximum(queries, 0), self.values[n - read], self.values[0]),
+                                   (self.place < read, np.minimum(queries, 0), self.values[read - 1], self.values[-1])):
+            parts, unseen = np.where(seen, self.vectors, 0), (~seen).astype(np.float64)
+            known = known + parts @ q
+            most, least = most + (unseen * last) @ q, least + (unseen * end) @ q
+            left_of_query = left_of_query + unseen @ q**2
+            left_of_vector = left_of_vector + (unseen * self.vectors**2) @ (q != 0).astype(np.float64)
+        rest = np.sqrt(left_of_query * left_of_vector)
+        slack = SLACK * np.sqrt(self.squares * (queries**2).sum(axis=0))
+        return known + np.maximum(least, -rest) - slack, known + np.minimum(most, rest) + slack
+
+    def finalists(self, queries: np.ndarray, own: np.ndarray, k: int) -> Iterator[tuple[int, np.ndarray, float]]:
+        """For each query its place, the vectors that may be among its ``k`` best and the depth at which reading stopped.
+
+        ``own`` marks the vector (row) that is the query (column) itself and doesn't count."""
+        n, waiting = len(self.vectors), np.arange(len(queries))
+        for depth in DEPTHS:
+            read = int(n * depth)
+            if read <= k or not len(waiting):
+                continue
+            least, most = self.bounds(read, queries[waiting])
+            least[own[:, waiting]] = -np.inf
+            qualify = most >= np.partition(least, n - k, axis=0)[n - k]
+            settled = qualify.sum(axis=0) <= max(4 * k, n // 16)
+            for i in np.flatnonzero(settled):
+                yield int(waiting[i]), np.flatnonzero(qualify[:, i]), depth
+            waiting = waiting[~settled]
+        for q in waiting:
+            yield int(q), np.arange(n), 1.0
 
 
 def search_block(vectors: np.ndarray, vector_ids: np.ndarray, queries: np.ndarray, query_ids: np.ndarray,
                  k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Query id, vector id and score of the ``k`` best vectors of a block for each query."""
-    n = len(vectors)
-    order = np.argsort(vectors, axis=0, kind="stable")
-    lists = np.take_along_axis(vectors, order, axis=0)  # each dimension from low to high
-    place = np.empty_like(order)
-    np.put_along_axis(place, order, np.arange(n)[:, None], axis=0)
-    up, down = np.maximum(queries, 0), np.minimum(queries, 0)  # read from the high end; from the low end
-    found: list[tuple[int, np.ndarray]] = []
-    waiting = np.arange(len(queries))
-    for depth in DEPTHS:
-        read = int(n * depth)
-        if read <= k or not len(waiting):
-            continue
-        high, low = place >= n - read, place < read
-        u, d = up[waiting].T, down[waiting].T
-        most = np.where(high, vectors, lists[n - read]) @ u + np.where(low, vectors, lists[read - 1]) @ d
-        least = np.where(high, vectors, lists[0]) @ u + np.where(low, vectors, lists[-1]) @ d
-        least[vector_ids[:, None] == query_ids[waiting]] = -np.inf
-        bar = np.partition(least, n - k, axis=0)[n - k]
-        qualify = most >= bar
-        settled = qualify.sum(axis=0) <= max(4 * k, n // 16)
-        found += [(q, np.flatnonzero(qualify[:, i])) for i, q in enumerate(waiting) if settled[i]]
-        waiting = waiting[~settled]
-    out = []
-    scores = vectors @ queries[waiting].T  # these lists are read to their ends
-    for q, finalists, score in [*((q, f, vectors[f] @ queries[q]) for q, f in found),
-                                *((q, np.arange(n), scores[:, i]) for i, q in enumerate(waiting))]:
-        other = vector_ids[finalists] != query_ids[q]
-        finalists, score = finalists[other], score[other]
-        if len(score) > k:
-            near = np.flatnonzero(score >= np.partition(score, -k)[-k])
-            finalists, score = finalists[near], score[near]
-        best = np.lexsort((vector_ids[finalists], -score))[:k]
-        out.append((np.full(len(best), query_ids[q]), vector_ids[finalists[best]], score[best]))
+    lists, out = SortedLists(vectors), []
+    for start in range(0, len(queries), QUERIES_AT_ONCE):
+        some, ids = queries[start:start + QUERIES_AT_ONCE], query_ids[start:start + QUERIES_AT_ONCE]
+        for q, finalists, _ in lists.finalists(some.astype(np.float64), vector_ids[:, None] == ids, k):
+            finalists = finalists[vector_ids[finalists] != ids[q]]
+            score = vectors[finalists] @ some[q]
+            if len(score) > k:
+                near = np.flatnonzero(score >= np.partition(score, -k)[-k])
+                finalists, score = finalists[near], score[near]
+            best = np.lexsort((vector_ids[finalists], -score))[:k]
+            out.append((np.full(len(best), ids[q]), vector_ids[finalists[best]], score[best]))
     return tuple(np.concatenate(c) for c in zip(*out))
 
 
@@ -88,13 +121,14 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5, scale: int = 256, id
              .unionByName(q_blocks.withColumn("vb", every(n, VECTOR_BLOCK)).withColumn("is_query", F.lit(True))))
 
     def search(group: pa.Table) -> pa.Table:
-        sides = {row["is_query"]: row for row in group.select(["is_query", "dim", "ids", "parts"]).to_pylist()}
-        if len(sides) < 2:
+        sides = {side: group.filter(pc.equal(group["is_query"], side)) for side in (False, True)}
+        if not all(map(len, sides.values())):
             return pa.table({c: pa.array([], pa.int64()) for c in ("query_id", "vec_id", "score")})
-        ids = {side: np.array(row["ids"], np.int64) for side, row in sides.items()}
-        parts = {side: np.array(row["parts"], np.int64).reshape(-1, row["dim"]) for side, row in sides.items()}
+        numbers = lambda side, column: sides[side][column].combine_chunks().flatten().to_numpy()
+        ids = {side: numbers(side, "ids") for side in sides}
+        parts = {side: numbers(side, "parts").reshape(len(ids[side]), -1) for side in sides}
         largest = [max(abs(int(p.min())), abs(int(p.max()))) for p in parts.values()]
-        exact = np.float64 if largest[0] * largest[1] * sides[True]["dim"] < 2**53 else object  # sums must be exact
+        exact = np.float64 if largest[0] * largest[1] * parts[True].shape[1] < 2**53 else object  # sums must be exact
         result = search_block(parts[False].astype(exact), ids[False], parts[True].astype(exact), ids[True], k)
         return pa.table({"query_id": result[0], "vec_id": result[1], "score": pa.array(result[2].astype(np.int64))})
 

@@ -212,6 +212,21 @@ def test_top_k_equals_brute_force(spark, monkeypatch, scale):
     assert topk.top_k(docs.limit(0), F.lit(True)).count() == 0
 
 
+def test_top_k_stops_reading_early_on_vectors_of_equal_length():
+    pick = np.random.default_rng(8)
+    vectors = pick.normal(size=(4000, 64))
+    vectors = np.floor(256 * vectors / np.linalg.norm(vectors, axis=1)[:, None])
+    own, lists = np.eye(4000, 30, dtype=bool), topk.SortedLists(vectors)
+    found = {q: (set(rows.tolist()), depth) for q, rows, depth in lists.finalists(vectors[:30], own, 5)}
+    assert len(found) == 30 and max(depth for _, depth in found.values()) <= 0.8
+    for q, (finalists, _) in found.items():
+        score = vectors @ vectors[q]
+        score[q] = -np.inf
+        assert set(np.flatnonzero(score >= np.sort(score)[-5]).tolist()) <= finalists
+        least, most = lists.bounds(2000, vectors[q:q + 1])
+        assert (np.delete(least[:, 0] <= score, q)).all() and (most[:, 0] >= score).all()
+
+
 def test_url_rules(spark):
     urls = {1: "http://Example.COM/en/x?q=1", 2: "https://www.example.com/en/", 3: "http://a.net/fr/1#y", 4: "http://a.net/de/", 5: None,
             6: "no scheme/", 7: "http://example.com", 8: "http://notexample.com/en/", 9: "x://y://com/", 10: "http://m.free-bets.example.org/z",
