@@ -21,6 +21,7 @@ from functools import lru_cache
 
 import numpy as np
 from pyspark.sql import DataFrame, functions as F
+from tokenizers import Regex, normalizers, pre_tokenizers
 
 from roadcast.llm.texts import map_texts, tokenizer_file
 
@@ -33,11 +34,20 @@ BETWEEN, WORD, SIGNS, QUOTED, AFTER_R, AFTER_V, AFTER_L = range(7)
 HERE, BEFORE = 1, 2  # a word begins at this character; at the one before
 
 
+def characters_of(category: str) -> str:
+    """All characters of a Unicode category, by the tables of the tokenizer library: those of Python may be of another version.
+    Planes beyond the third hold no letters, digits or capitals."""
+    every = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x40000)]))
+    parts = pre_tokenizers.Split(Regex(rf"[^\p{{{category}}}]+"), "removed").pre_tokenize_str(every)
+    return "".join(part for part, _ in parts)
+
+
 @lru_cache(maxsize=1)
 def character_classes() -> np.ndarray:
     """The splitter's class of every code point."""
-    kinds = {"L": LETTER, "N": NUMBER}
-    classes = np.fromiter((kinds.get(unicodedata.category(chr(c))[0], OTHER) for c in range(0x110000)), np.uint8, 0x110000)
+    classes = np.full(0x110000, OTHER, np.uint8)
+    for category, kind in (("L", LETTER), ("N", NUMBER)):
+        classes[np.frombuffer(characters_of(category).encode("utf-32-le"), np.uint32)] = kind
     for letters, kind in ((WHITE_SPACE, SPACE), ("'", QUOTE), ("stmd", STMD), ("r", R), ("v", V), ("l", L), ("e", E)):
         classes[[ord(c) for c in letters]] = kind
     return classes
@@ -106,6 +116,23 @@ def byte_letters() -> dict[str, int]:
     return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(rest)}
 
 
+@lru_cache(maxsize=1)
+def newer_capitals() -> tuple[re.Pattern, dict[str, str]]:
+    """Capital letters that Python doesn't know as such, and their small letters."""
+    lower = normalizers.Lowercase().normalize_str
+    small = {c: lower(c) for c in characters_of("Lu") + characters_of("Cn") if lower(c) != c.lower()}
+    return re.compile(f"[{''.join(small)}]" if small else r"(?!)"), small
+
+
+def normalized(text: str) -> str:
+    """Composed characters in lower case; a sigma has one small form, also at a word's end."""
+    if text.isascii():
+        return text.lower()
+    capitals, small = newer_capitals()
+    text = unicodedata.normalize("NFC", text).replace("Σ", "σ")
+    return capitals.sub(lambda m: small[m[0]], text).lower()
+
+
 class TokenCounter:
     """Counts tokens by the machines compiled from a tokenizer's JSON description."""
 
@@ -202,7 +229,7 @@ class TokenCounter:
             pieces = self.added.split(text)
             total[i] = len(pieces) - 1
             for piece in pieces:
-                parts.append(unicodedata.normalize("NFC", piece).replace("Σ", "σ").lower())
+                parts.append(normalized(piece))
                 owner.append(i)
         text = " ".join(parts)
         starts, ends = word_spans(text)

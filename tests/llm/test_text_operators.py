@@ -49,6 +49,15 @@ def test_byte_bpe_equals_the_reference_library_and_decodes(docs):
         assert digests[row.doc_id].decoded_sha256 == sha256(text.encode()).hexdigest() and digests[row.doc_id].lossless
 
 
+def test_token_counts_of_letters_newer_than_the_tables_of_python():
+    library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    library.no_truncation()
+    capitals = [*range(0xA7CB, 0xA7DD), *range(0x10D50, 0x10D66), *range(0x13460, 0x143FA, 9), 0x1C89, 0x3A3, 0x130]
+    texts = [f"{chr(c)}s {chr(c)}{chr(c)}1 a{chr(c)}" for c in capitals]
+    expected = [len(library.encode(text, add_special_tokens=False).ids) for text in texts]
+    assert token_counts.load(tokenizer_file("word_bpe_49k.json")).count(texts) == expected
+
+
 def test_token_counts_equal_the_reference_library(docs):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     for row in token_counts.count_tokens(docs, tokenizer_file("word_bpe_49k.json")).collect():
