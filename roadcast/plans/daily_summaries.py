@@ -13,11 +13,13 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from roadcast.functions.timekeys import date_of
+from roadcast.operators.sizing import broadcast_if_small
 from roadcast.streaming.run_tables import RunTables
 
 #: Parts of a summary, which has at most twice as many rows. Summaries of days and then of months are each off
 #: by up to one part: together 0.8% of the rows.
 PARTS = 250
+MAX_DAYS = 1_000_000  # joined by broadcast
 SHARES = {"p10_road": 0.1, "p50_road": 0.5, "p90_road": 0.9}
 
 
@@ -69,8 +71,8 @@ class DailySummaries:
     def extend(self, readings: DataFrame) -> None:
         """Summarise the days that have no summary yet. A day is complete once it has one: later readings of it don't count."""
         counted = readings.select(date_of("date_time").alias("day"), F.col("road_surface_temperature").alias("value"), F.lit(1).alias("n")).dropna(subset=["day", "value"])
-        known = self.table().select("day").distinct()
-        self.store.append(summaries=summarise(counted.join(F.broadcast(known), "day", "left_anti"), "day"))
+        known = broadcast_if_small(self.table().select("day").distinct(), MAX_DAYS)
+        self.store.append(summaries=summarise(counted.join(known, "day", "left_anti"), "day"))
 
     def between(self, first_day, last_day) -> DataFrame:
         """``n_readings`` and percentiles of the days from ``first_day`` through ``last_day``; no row if none has readings."""
