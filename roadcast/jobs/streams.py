@@ -9,6 +9,7 @@ from roadcast.jobs.profile import REPORT_DIGITS, WEEKDAY_HOUR_PROFILE_SQL
 from roadcast.jobs.sqlparts import PARSED_INCIDENTS_CTE, WEEKDAY_NAME_SQL, typed_readings_sql
 from roadcast.sources import tables
 from roadcast.storage import new_run_folder
+from roadcast.streaming.conditions_stream import run_conditions_stream
 from roadcast.streaming.incremental import DeliveryIngest
 from roadcast.streaming.profile_stream import run_incident_count_stream, run_profile_stream
 from roadcast.streaming.report_revisions import ReportRevisions
@@ -62,6 +63,13 @@ def streaming_incident_counts(spark: SparkSession, tables_dir: str) -> DataFrame
     return run_incident_count_stream(spark, _stream_path(tables_dir, "traffic_incidents"), state)
 
 
+def streaming_hourly_conditions_watermark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly network means from readings deliveries as a stream that closes each hour after a watermark and drops
+    rows arriving later, with progress and open hours kept for the next run."""
+    state = new_run_folder(spark, "streaming_hourly_conditions")
+    return run_conditions_stream(spark, _stream_path(tables_dir, "csv_lines"), state, digits=REPORT_DIGITS)
+
+
 def incremental_object_ingest(spark: SparkSession, tables_dir: str, deliveries_per_run: int | None = None) -> DataFrame:
     """Ingest all pending readings deliveries exactly once (or so many per run), each
     redelivered object replacing its earlier rows; returns the final table."""

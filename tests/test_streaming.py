@@ -112,3 +112,31 @@ def test_conditions_stream_drops_rows_behind_the_watermark(spark):
     first = [r for r in out if r.hour_start == dt.datetime(2017, 1, 1, 1)]
     assert len(first) == 1 and first[0].n_readings == 2 and first[0].avg_road_temp == 15.0
     assert [r.hour_start.hour for r in out] == [1, 11, 12]
+
+
+def test_conditions_stream_takes_many_deliveries_in_one_batch(spark):
+    start, header = dt.datetime(2017, 1, 1), "StationName,StationLocation,DateTime,RecordId,RoadSurfaceTemperature,AirTemperature"
+    # Made-up deliveries: each reports a new hour, the hour before, which is still open, and one closed long ago.
+    lines = []
+    for i in range(40):
+        times = [start + dt.timedelta(hours=h, minutes=5) for h in (i, max(i - 1, 0), max(i - 9, 0))]
+        lines += [(f"conditions/{i:02d}.csv", start + dt.timedelta(days=1, hours=i), 1, header)]
+        lines += [(f"conditions/{i:02d}.csv", start + dt.timedelta(days=1, hours=i), j + 2, f"S,x,{t},{j},{i},")
+                  for j, t in enumerate(times)]
+    table = spark.createDataFrame(lines, CSV_LINES_SCHEMA)
+    expected, latest = {}, start
+    for i in range(40):
+        for h in (i, max(i - 1, 0), max(i - 9, 0)):
+            if start + dt.timedelta(hours=h + 1) > latest - dt.timedelta(hours=2):
+                expected.setdefault(h, []).append(i)
+        latest = start + dt.timedelta(hours=i, minutes=5)
+    expected = [(start + dt.timedelta(hours=h), len(v), sum(v) / len(v), None) for h, v in expected.items()
+                if start + dt.timedelta(hours=h + 1) <= latest - dt.timedelta(hours=2)]
+    work = tempfile.mkdtemp(prefix="wm-")
+    for part, some in enumerate(("object_name < 'conditions/25'", "object_name >= 'conditions/25'")):  # with a stop between
+        table.where(some).repartition(3).write.parquet(f"{work}/in/part-{part}")
+        out = run_conditions_stream(spark, work + "/in/*", work + "/state", delay="2 hours").collect()
+        run_conditions_stream(spark, work + "/in/*", work + "/state", delay="2 hours")  # nothing new
+        batches = [f for f in os.listdir(work + "/state/stream/commits") if f.isdigit()]
+        assert len(batches) == part + 1
+    same_rows(out, expected)
