@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, functions as F
 from roadcast.functions.names import station_key
 from roadcast.functions.timekeys import hour_of, iso_dow, parse_incident_time, text_hour
 from roadcast.operators.aggregate import rounded
+from roadcast.operators.relational import distinct_rows
 from roadcast.operators.sizing import broadcast_if_small
 from roadcast.storage import checkpoint
 
@@ -19,12 +20,8 @@ READING_COLUMNS = ["station_name", "station_location", "date_time", "record_id",
 
 
 def distinct_readings(readings: DataFrame) -> DataFrame:
-    """One row per distinct reading (all six columns, nulls equal) with ``n_copies``.
-
-    A grouped count aggregates partially on every task, so a row repeated many
-    times costs one shuffled row per task.
-    """
-    return readings.groupBy(*READING_COLUMNS).agg(F.count(F.lit(1)).alias("n_copies"))
+    """One row per distinct reading (all six columns, nulls equal) with ``n_copies``."""
+    return distinct_rows(readings.select(*READING_COLUMNS))
 
 
 def distinct_incidents(incidents: DataFrame) -> DataFrame:

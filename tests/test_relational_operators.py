@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
+from collections import Counter
 
 import pytest
 
 from roadcast.jobs import operators
+from roadcast.operators.relational import distinct_rows
 
 READINGS = [  # 2017-01-01 was a Sunday
     (dt.datetime(2016, 12, 31, 23, 59, 59), 1.0, 2.0), (dt.datetime(2017, 1, 1), 10.0, 20.0), (dt.datetime(2017, 1, 1, 0, 30), 20.0, None),
@@ -46,3 +49,17 @@ def test_series_are_in_order_and_skip_missing_values(spark, folder):
     assert len(got) == len({r[:-1] for r in got})
     values = sorted(r[-1] for r in got)
     assert values == sorted([20.0, 6.0, 7.0, 15.0, 5.0, 2.0, 1.0])  # air, road and incidents
+
+
+def test_distinct_rows_of_a_large_table_are_dealt_by_its_rows(spark, monkeypatch):
+    """More rows mean more partitions, not larger ones; a row with very many copies does not fill one."""
+    rows = [(f"s{i % 700}", None if i % 3 else i % 5, [0.0, -0.0, float("nan")][i % 3]) for i in range(4000)] + [("often", 1, None)] * 2000
+    df = spark.createDataFrame(rows, "name string, n bigint, v double").repartition(4)
+    monkeypatch.setattr("roadcast.operators.sizing.ROWS_PER_TASK", 300)
+    got = distinct_rows(df)
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    dealt, rest = plan.split("Union")[1].split("Exchange hashpartitioning", 1)
+    assert re.match(r"\(name#\d+, n#\d+L, v#\d+, 20\), REPARTITION_BY_NUM", rest) and dealt.count("HashAggregate") == 2
+    expected = Counter((name, n, str(v).lstrip("-")) for name, n, v in rows)
+    assert {(r.name, r.n, str(r.v).lstrip("-")): r.n_copies for r in got.collect()} == expected
+    assert got.count() == len(expected)
